@@ -1,0 +1,21 @@
+"""Broadcast a join side only when its size is checked to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows above which a side is joined by shuffle instead of broadcast. Player,
+# team, fixture and attribute tables stay far below it whatever the number of
+# managers; manager-level tables are never offered for broadcast.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
+
+    The check runs a bounded count (it stops reading after ``max_rows + 1``
+    rows); beyond the bound the planner's shuffle join is left in place.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
