@@ -22,6 +22,19 @@ from minileague.plans import reports, standings, worklist
 from minileague.plans.league import League
 from minileague.runtime import new_store_root
 from minileague.sinks import TableStore, append_csv, write_csv
+from minileague.streaming import (
+    stream_build_attributes,
+    stream_load_managers,
+    stream_load_picks,
+    stream_standings_all_gameweeks,
+)
+
+__all__ = [
+    "stream_build_attributes",
+    "stream_load_managers",
+    "stream_load_picks",
+    "stream_standings_all_gameweeks",
+]
 
 # Default round for the one-gameweek reports and the squad-value gameweek.
 GAMEWEEK = 20
@@ -456,3 +469,4 @@ def gameweek_standings_by_league(
 ) -> DataFrame:
     """One gameweek's table inside every landed league."""
     return standings.gameweek_standings_by_league(_league(spark, landing), gw)
+

@@ -37,15 +37,28 @@ class League:
 
     def __init__(
         self,
-        entry_pages: DataFrame,
-        league_pages: DataFrame,
-        bootstrap_snapshots: DataFrame,
-        fixture_feeds: DataFrame,
+        entry_pages: DataFrame | None,
+        league_pages: DataFrame | None,
+        bootstrap_snapshots: DataFrame | None,
+        fixture_feeds: DataFrame | None,
     ) -> None:
         self.entry_pages = entry_pages
         self.league_pages = league_pages
         self.bootstrap_snapshots = bootstrap_snapshots
         self.fixture_feeds = fixture_feeds
+        self._persisted: list[DataFrame] = []
+
+    def unpersist(self) -> None:
+        """Release the game-sized tables this object keeps in memory."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
+
+    def _small(self, df: DataFrame) -> DataFrame:
+        """Keep a game-sized table (players, fixtures, attributes) for reuse."""
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(kept)
+        return kept
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "League":
@@ -69,19 +82,19 @@ class League:
 
     @cached_property
     def teams(self) -> DataFrame:
-        return _small(sources.read_teams(self.bootstrap_snapshots))
+        return self._small(sources.read_teams(self.bootstrap_snapshots))
 
     @cached_property
     def positions(self) -> DataFrame:
-        return _small(sources.read_positions(self.bootstrap_snapshots))
+        return self._small(sources.read_positions(self.bootstrap_snapshots))
 
     @cached_property
     def players(self) -> DataFrame:
-        return _small(sources.read_players(self.bootstrap_snapshots))
+        return self._small(sources.read_players(self.bootstrap_snapshots))
 
     @cached_property
     def fixtures(self) -> DataFrame:
-        return _small(sources.read_fixtures(self.fixture_feeds))
+        return self._small(sources.read_fixtures(self.fixture_feeds))
 
     @cached_property
     def player_stats(self) -> DataFrame:
@@ -93,7 +106,7 @@ class League:
     def attribute_candidates(self) -> DataFrame:
         """Attribute rows before the double-fixture check (one per player and fixture)."""
         joined = with_opponent(with_stats(self.players, self.player_stats), self.fixtures)
-        return _small(attribute_rows(joined))
+        return self._small(attribute_rows(joined))
 
     @cached_property
     def attribute_violations(self) -> DataFrame:
@@ -104,7 +117,7 @@ class League:
     def attributes(self) -> DataFrame:
         """Per-player gameweek snapshot; double-fixture gameweeks have no rows."""
         rejected = rejected_gameweeks(self.attribute_violations)
-        return _small(drop_gameweeks(self.attribute_candidates, rejected))
+        return self._small(drop_gameweeks(self.attribute_candidates, rejected))
 
     # ---- squad pages ----------------------------------------------------
 
@@ -134,32 +147,8 @@ class League:
 
     @cached_property
     def pick_candidates(self) -> DataFrame:
-        """Picks of registered managers scored with their player's gameweek attributes.
-
-        Carries the manager's name, club, chip and penalty from the same page,
-        and the attribute row's value and opponent.
-        """
-        picks = self.registered_pages.select(
-            "gw", "ent_id", "name", "club", "active_chip", "cost", F.inline("picks")
-        )
-        attrs = broadcast_if_small(
-            self.attributes.select(
-                "gw", F.col("id").alias("element"), F.col("event_points").alias("points"), "value", "against"
-            )
-        )
-        return picks.join(attrs, ["gw", "element"], "inner").select(
-            "gw",
-            "ent_id",
-            F.col("element").alias("el_id"),
-            F.col("multiplier").alias("mult"),
-            "points",
-            "name",
-            "club",
-            "active_chip",
-            "cost",
-            "value",
-            "against",
-        )
+        """Picks of registered managers scored with their player's gameweek attributes."""
+        return pick_candidates(self.registered_pages, self.attributes)
 
     @cached_property
     def pick_violations(self) -> DataFrame:
@@ -205,45 +194,77 @@ class League:
 
     @cached_property
     def manager_gameweeks(self) -> DataFrame:
-        """Per (ent_id, gw): name, club and the five standings measures.
-
-        ``starter``, ``captain``, ``bench`` and ``value`` sum the manager's
-        picks of that gameweek and ``transfers`` the page's penalty; each is
-        null when it has no rows.
-        """
-        mult_points = weighted_points()
-        pick_rows = self.enriched_picks.select(
-            "ent_id", "gw", "name", "club",
-            F.when(F.col("mult") > 0, mult_points).alias("starter"),
-            F.when(F.col("mult") >= 2, mult_points).alias("captain"),
-            F.when(F.col("mult") == 0, F.col("points")).alias("bench"),
-            F.col("value"),
-            F.lit(None).cast("int").alias("transfers"),
-        )
-        transfer_rows = self.registered_pages.select(
-            "ent_id", "gw", "name", "club",
-            F.lit(None).cast("int").alias("starter"),
-            F.lit(None).cast("int").alias("captain"),
-            F.lit(None).cast("int").alias("bench"),
-            F.lit(None).cast("decimal(6,1)").alias("value"),
-            F.col("cost").alias("transfers"),
+        return manager_gameweeks(self.enriched_picks, self.registered_pages)
+
+
+def pick_candidates(registered_pages: DataFrame, attributes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Explode chosen pages of registered managers and score each pick.
+
+    Each pick joins its player's attribute row of the same gameweek (inner:
+    unknown players and players without a fixture drop out). The manager's
+    name, club, chip and penalty come along from the page, value and
+    opponent from the attribute row; ``keep`` names extra page columns.
+    """
+    picks = registered_pages.select(
+        "gw", "ent_id", "name", "club", "active_chip", "cost", *keep, F.inline("picks")
+    )
+    attrs = broadcast_if_small(
+        attributes.select(
+            "gw", F.col("id").alias("element"), F.col("event_points").alias("points"), "value", "against"
         )
-        return (
-            pick_rows.unionByName(transfer_rows)
-            .groupBy("ent_id", "gw", "name", "club")
-            .agg(
-                F.sum("starter").alias("starter"),
-                F.sum("captain").alias("captain"),
-                F.sum("bench").alias("bench"),
-                F.sum("value").alias("value"),
-                F.sum("transfers").alias("transfers"),
-            )
+    )
+    return picks.join(attrs, ["gw", "element"], "inner").select(
+        "gw",
+        "ent_id",
+        F.col("element").alias("el_id"),
+        F.col("multiplier").alias("mult"),
+        "points",
+        "name",
+        "club",
+        "active_chip",
+        "cost",
+        "value",
+        "against",
+        *keep,
+    )
+
+
+def manager_gameweeks(enriched_picks: DataFrame, registered_pages: DataFrame) -> DataFrame:
+    """Per (ent_id, gw): name, club and the five standings measures.
+
+    ``starter``, ``captain``, ``bench`` and ``value`` sum the manager's picks
+    of that gameweek and ``transfers`` the page's penalty; each is null when
+    it has no rows. Both inputs keep the ``ent_id`` partitioning of the
+    managers join, so the grouping needs no further shuffle.
+    """
+    mult_points = weighted_points()
+    pick_rows = enriched_picks.select(
+        "ent_id", "gw", "name", "club",
+        F.when(F.col("mult") > 0, mult_points).alias("starter"),
+        F.when(F.col("mult") >= 2, mult_points).alias("captain"),
+        F.when(F.col("mult") == 0, F.col("points")).alias("bench"),
+        F.col("value"),
+        F.lit(None).cast("int").alias("transfers"),
+    )
+    transfer_rows = registered_pages.select(
+        "ent_id", "gw", "name", "club",
+        F.lit(None).cast("int").alias("starter"),
+        F.lit(None).cast("int").alias("captain"),
+        F.lit(None).cast("int").alias("bench"),
+        F.lit(None).cast("decimal(6,1)").alias("value"),
+        F.col("cost").alias("transfers"),
+    )
+    return (
+        pick_rows.unionByName(transfer_rows)
+        .groupBy("ent_id", "gw", "name", "club")
+        .agg(
+            F.sum("starter").alias("starter"),
+            F.sum("captain").alias("captain"),
+            F.sum("bench").alias("bench"),
+            F.sum("value").alias("value"),
+            F.sum("transfers").alias("transfers"),
         )
+    )
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Keep a game-sized table (players, fixtures, attributes) for reuse."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-__all__ = ["League", "broadcast_if_small"]
+__all__ = ["League", "manager_gameweeks", "pick_candidates"]

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from minileague.operators.ranking import table_order, with_gaps
 from minileague.plans.league import League
 
+# Functions below accept a League or any object exposing ``manager_gameweeks``
+# (and ``memberships`` for the per-league tables).
+
 STANDINGS_COLUMNS = ["name", "club", "total", "next", "leader", "transfers", "captain", "bench", "value"]
 
 
@@ -63,9 +66,14 @@ def gameweek_standings(league: League, gw: int) -> DataFrame:
     )
 
 
-def standings_all_gameweeks(league: League) -> DataFrame:
-    """Every gameweek's league table, each ordered and gapped on its own."""
+def standings_all_gameweeks(league: League, gameweeks: list[int] | None = None) -> DataFrame:
+    """Every gameweek's league table, each ordered and gapped on its own.
+
+    ``gameweeks`` restricts the result to those rounds.
+    """
     rows = _named(league.manager_gameweeks)
+    if gameweeks is not None:
+        rows = rows.where(F.col("gw").isin([int(g) for g in gameweeks]))
     table = _finish(_sum_measures(rows, ["gw", "name", "club"]), ["gw"])
     return table.select("name", "club", "gw", *STANDINGS_COLUMNS[2:]).orderBy(
         "gw", *table_order()

@@ -364,3 +364,10 @@ SEASON_TO_DATE_STANDINGS_SQL = _with(
         "g.upto|JOIN (SELECT gw AS upto FROM player_info UNION SELECT gw FROM transfer_history) g ON TRUE",
     ),
 )
+
+# ---- streams: once every row has landed they equal the batch tables ----------------
+
+STREAM_LOAD_MANAGERS_SQL = LOAD_MANAGERS_SQL
+STREAM_LOAD_PICKS_SQL = LOAD_PICKS_SQL
+STREAM_BUILD_ATTRIBUTES_SQL = BUILD_ATTRIBUTES_SQL
+STREAM_STANDINGS_ALL_GAMEWEEKS_SQL = STANDINGS_ALL_GAMEWEEKS_SQL

@@ -27,5 +27,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def new_store_root(spark: SparkSession) -> str:
-    """A fresh store folder under the shared checkpoint folder, unique to this run."""
-    return f"{checkpoint_dir(spark)}/minileague-store-{uuid.uuid4().hex}"
+    """A fresh store folder unique to this run.
+
+    It lies under the shared checkpoint folder when one is configured, else
+    under the session's warehouse folder, where Spark keeps managed tables.
+    """
+    try:
+        base = checkpoint_dir(spark)
+    except RuntimeError:
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{base}/minileague-store-{uuid.uuid4().hex}"

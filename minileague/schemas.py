@@ -195,6 +195,8 @@ KEYS = {
     "stat": ["gw", "name", "club"],
     "entry_page_quarantine": ["fetch_id"],
     "league_page_quarantine": ["page_fetch_id"],
+    "landed_bootstrap_snapshots": ["snapshot_id"],
+    "landed_fixture_feeds": ["feed_id"],
 }
 TABLES = {
     "managers": MANAGERS,
@@ -209,5 +211,7 @@ TABLES = {
     "stat": STAT,
     "entry_page_quarantine": ENTRY_PAGE_QUARANTINE,
     "league_page_quarantine": LEAGUE_PAGE_QUARANTINE,
+    "landed_bootstrap_snapshots": BOOTSTRAP_SNAPSHOTS,
+    "landed_fixture_feeds": FIXTURE_FEEDS,
 }
 GAMEWEEK_TABLES = ("attributes", "picks", "entry_history", "transfer_history", "stat")

@@ -89,28 +89,35 @@ class TableStore:
         Other gameweeks stay untouched. A listed gameweek without rows in
         ``df`` is emptied. Returns the gameweeks written with rows.
         """
-        keys = schemas.KEYS[name]
-        _require_unique(df, keys, name)
+        _require_unique(df, schemas.KEYS[name], name)
         columns = schemas.TABLES[name].fieldNames()
-        data = [c for c in columns if c != "gw"]
-        present = sorted(r["gw"] for r in df.select("gw").distinct().collect() if r["gw"] is not None)
+        return self.replace_partitions(df.select(*columns), name, "gw", gameweeks)
+
+    def replace_partitions(
+        self, df: DataFrame, name: str, column: str, values: Iterable | None = None
+    ) -> list:
+        """Replace the ``column=value`` partitions present in ``df`` plus ``values``.
+
+        Partitions listed in ``values`` but without rows are overwritten by an
+        empty part. The distinct partition values are collected; callers
+        partition by a bounded key (gameweek, hash bucket).
+        """
+        data = [c for c in df.columns if c != column]
+        present = sorted(
+            r[column] for r in df.select(column).distinct().collect() if r[column] is not None
+        )
         if present:
             (
-                df.where(F.col("gw").isNotNull())
-                .select(*data, "gw")
+                df.where(F.col(column).isNotNull())
+                .select(*data, column)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("gw")
+                .partitionBy(column)
                 .parquet(self.path(name))
             )
-        empty_schema = schemas.TABLES[name]
-        for gw in sorted(set(int(g) for g in gameweeks or ()) - set(present)):
-            (
-                self.spark.createDataFrame([], empty_schema)
-                .select(*data)
-                .write.mode("overwrite")
-                .parquet(f"{self.path(name)}/gw={gw}")
-            )
+        empty = self.spark.createDataFrame([], df.select(*data).schema)
+        for value in sorted(set(values or ()) - set(present)):
+            empty.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
         return present
 
     def reset_table(self, name: str) -> None:
