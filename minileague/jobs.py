@@ -172,7 +172,7 @@ def build_attributes(spark: SparkSession, landing: str, store: str | None = None
     """
     league = _league(spark, landing)
     s = _store(spark, store)
-    s.replace_gameweeks(league.attributes, "attributes")
+    s.replace_gameweeks(league.attributes, "attributes", validated=True)
     return s.read("attributes")
 
 
@@ -221,8 +221,8 @@ def pick_key_violations(spark: SparkSession, landing: str) -> DataFrame:
 
 def _write_facts(league: League, s: TableStore, gameweeks=None) -> None:
     """Write the four gameweek fact tables; rejected gameweeks are simply absent."""
-    s.replace_gameweeks(league.attributes, "attributes", gameweeks)
-    s.replace_gameweeks(league.picks, "picks", gameweeks)
+    s.replace_gameweeks(league.attributes, "attributes", gameweeks, validated=True)
+    s.replace_gameweeks(league.picks, "picks", gameweeks, validated=True)
     s.replace_gameweeks(league.entry_history, "entry_history", gameweeks)
     s.replace_gameweeks(league.transfer_history, "transfer_history", gameweeks)
 
@@ -233,9 +233,9 @@ def load_picks(spark: SparkSession, landing: str, store: str | None = None) -> D
     Also writes entry_history and transfer_history. A gameweek repeating a
     pick key is left out (see ``pick_key_violations``).
     """
-    league = _league(spark, landing)
+    league = _league(spark, landing).materialize()
     s = _store(spark, store)
-    s.replace_gameweeks(league.picks, "picks")
+    s.replace_gameweeks(league.picks, "picks", validated=True)
     s.replace_gameweeks(league.entry_history, "entry_history")
     s.replace_gameweeks(league.transfer_history, "transfer_history")
     return s.read("picks")
@@ -261,7 +261,7 @@ def backfill_season(spark: SparkSession, landing: str, store: str | None = None)
     Rejected gameweeks are skipped and their offending keys reported in the
     driver log; returns rows written per table and gameweek.
     """
-    league = _league(spark, landing)
+    league = _league(spark, landing).materialize()
     s = _store(spark, store)
     for label, violations in (
         ("attributes", league.attribute_violations),
@@ -287,7 +287,7 @@ def reload_gameweek(
     written. A gameweek that now has no rows is emptied. Rerunning gives the
     same tables.
     """
-    league = _league(spark, landing)
+    league = _league(spark, landing).materialize()
     s = _store(spark, store)
     for label, violations in (
         ("attributes", league.attribute_violations),
@@ -429,9 +429,10 @@ def gameweek_standings(
     """One gameweek's league table, stored as that gameweek of ``stat`` and appended to ``stat_gw_csv``."""
     s = _store(spark, store)
     table = standings.gameweek_standings(_league(spark, landing), gw)
-    s.replace_gameweeks(table, "stat", [gw])
-    append_csv(s.read("stat").where(F.col("gw") == gw), f"{s.root}/stat_gw_csv")
-    return table
+    s.replace_gameweeks(table, "stat", [gw], validated=True)
+    stored = s.read("stat").where(F.col("gw") == gw)
+    append_csv(stored, f"{s.root}/stat_gw_csv")
+    return stored
 
 
 def season_standings(
@@ -448,7 +449,7 @@ def standings_all_gameweeks(spark: SparkSession, landing: str, store: str | None
     """Every gameweek's league table, stored as the ``stat`` history by gameweek."""
     s = _store(spark, store)
     table = standings.standings_all_gameweeks(_league(spark, landing))
-    s.replace_gameweeks(table, "stat")
+    s.replace_gameweeks(table, "stat", validated=True)
     return s.read("stat")
 
 

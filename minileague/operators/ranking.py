@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minileague.operators.broadcast import broadcast_if_small
+from minileague.runtime import materialize
 
 
 def table_order(total: str = "total", ties: Sequence[str] = ("name", "club")) -> list[Column]:
@@ -36,6 +37,9 @@ def with_gaps(
     for a null total; ``leader`` is null for a null total.
     """
     by = list(by)
+    # The table is read twice (distinct totals, then the join back); compute
+    # it once so the size check on the totals is cheap.
+    df = materialize(df)
     firsts = (
         df.where(F.col(total).isNotNull())
         .groupBy(*by, total)

@@ -26,9 +26,17 @@ def drop_gameweeks(df: DataFrame, rejected: DataFrame) -> DataFrame:
     """Remove every row of the rejected gameweeks.
 
     The rejected set has at most one row per gameweek of a season, so it is
-    broadcast and the anti join adds no shuffle.
+    broadcast and the filter adds no shuffle. It is written as a left join
+    and a null test rather than an anti join: Catalyst pushes anti joins
+    below aggregates, which would give the checked rows and the kept rows
+    different plans and make Spark compute their shared input twice.
     """
-    return df.join(F.broadcast(rejected), "gw", "left_anti")
+    flagged = rejected.select("gw", F.lit(True).alias("_rejected"))
+    return (
+        df.join(F.broadcast(flagged), "gw", "left")
+        .where(F.col("_rejected").isNull())
+        .drop("_rejected")
+    )
 
 
 def first_violations(violations: DataFrame, limit: int = 20) -> list:

@@ -29,6 +29,7 @@ from minileague import sources
 from minileague.functions import weighted_points
 from minileague.operators.broadcast import broadcast_if_small
 from minileague.operators.enrich import attribute_rows, with_labels, with_opponent, with_stats
+from minileague.runtime import materialize
 from minileague.operators.validation import drop_gameweeks, key_violations, rejected_gameweeks
 
 
@@ -54,12 +55,26 @@ class League:
             df.unpersist()
         self._persisted.clear()
 
-    def _small(self, df: DataFrame) -> DataFrame:
-        """Keep a game-sized table (players, fixtures, attributes) for reuse."""
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Keep a table read by several branches; released by ``unpersist``."""
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._persisted.append(kept)
         return kept
 
+    def _small(self, df: DataFrame) -> DataFrame:
+        """Keep a game-sized table (players, fixtures, attributes) for reuse."""
+        return self._keep(df)
+
+    def materialize(self) -> "League":
+        """Checkpoint the registered squad pages, for jobs writing several tables.
+
+        Call it before reading picks, entry history or reports; each write
+        then starts from one compact row per manager and gameweek instead of
+        parsing the landed bodies again.
+        """
+        self.__dict__["registered_pages"] = materialize(self.registered_pages)
+        return self
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "League":
         """Read the four landed tables from ``folder/<name>.parquet``."""
@@ -80,17 +95,22 @@ class League:
     def memberships(self) -> DataFrame:
         return sources.league_memberships(self.league_pages)
 
+    @cached_property
+    def bootstrap_docs(self) -> DataFrame:
+        """Valid master documents, parsed once (the table is game-sized)."""
+        return self._small(sources.parse_bootstrap(self.bootstrap_snapshots))
+
     @cached_property
     def teams(self) -> DataFrame:
-        return self._small(sources.read_teams(self.bootstrap_snapshots))
+        return self._small(sources.read_teams(self.bootstrap_docs))
 
     @cached_property
     def positions(self) -> DataFrame:
-        return self._small(sources.read_positions(self.bootstrap_snapshots))
+        return self._small(sources.read_positions(self.bootstrap_docs))
 
     @cached_property
     def players(self) -> DataFrame:
-        return self._small(sources.read_players(self.bootstrap_snapshots))
+        return self._small(sources.read_players(self.bootstrap_docs))
 
     @cached_property
     def fixtures(self) -> DataFrame:
@@ -98,7 +118,7 @@ class League:
 
     @cached_property
     def player_stats(self) -> DataFrame:
-        return sources.read_player_stats(self.bootstrap_snapshots)
+        return sources.read_player_stats(self.bootstrap_docs)
 
     # ---- attributes -----------------------------------------------------
 
@@ -127,11 +147,19 @@ class League:
 
     @cached_property
     def registered_pages(self) -> DataFrame:
-        """Chosen pages of managers listed on some league page, with name and club."""
+        """Chosen pages of managers listed on some league page, with name and club.
+
+        Every pick-level table and the key check start here. The rows are
+        kept (memory, then disk) so the checked branch and the kept branch
+        of a query read one computation; the cached relation keeps its
+        ``ent_id`` hash partitioning, so later groupings need no shuffle.
+        Jobs that write several tables call ``materialize`` instead, which
+        checkpoints them to the shared folder.
+        """
         managers = self.managers.select(
             F.col("id").alias("ent_id"), "name", "club"
         )
-        return self.chosen_pages.join(managers, "ent_id", "inner")
+        return self._keep(self.chosen_pages.join(managers, "ent_id", "inner"))
 
     @cached_property
     def raw_picks(self) -> DataFrame:

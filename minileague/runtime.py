@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -37,3 +38,20 @@ def new_store_root(spark: SparkSession) -> str:
     except RuntimeError:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return f"{base}/minileague-store-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage before it is used several times.
+
+    With a checkpoint folder configured the rows are written there (they
+    survive the loss of an executor); otherwise they are persisted in memory
+    and on disk.
+    """
+    spark = df.sparkSession
+    try:
+        ensure_checkpoint_dir(spark)
+    except RuntimeError:
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        return kept
+    return df.checkpoint(eager=True)

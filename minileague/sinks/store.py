@@ -82,43 +82,56 @@ class TableStore:
         df.select(*schemas.TABLES[name].fieldNames()).write.mode("overwrite").parquet(self.path(name))
 
     def replace_gameweeks(
-        self, df: DataFrame, name: str, gameweeks: Iterable[int] | None = None
-    ) -> list[int]:
+        self,
+        df: DataFrame,
+        name: str,
+        gameweeks: Iterable[int] | None = None,
+        validated: bool = False,
+    ) -> None:
         """Validate, then replace the gameweeks present in ``df`` plus ``gameweeks``.
 
         Other gameweeks stay untouched. A listed gameweek without rows in
-        ``df`` is emptied. Returns the gameweeks written with rows.
+        ``df`` is emptied. ``validated`` skips the key check for plans that
+        already reject repeated keys.
         """
-        _require_unique(df, schemas.KEYS[name], name)
+        if not validated:
+            _require_unique(df, schemas.KEYS[name], name)
         columns = schemas.TABLES[name].fieldNames()
-        return self.replace_partitions(df.select(*columns), name, "gw", gameweeks)
+        self.replace_partitions(df.select(*columns), name, "gw", gameweeks)
 
     def replace_partitions(
         self, df: DataFrame, name: str, column: str, values: Iterable | None = None
-    ) -> list:
+    ) -> None:
         """Replace the ``column=value`` partitions present in ``df`` plus ``values``.
 
-        Partitions listed in ``values`` but without rows are overwritten by an
-        empty part. The distinct partition values are collected; callers
-        partition by a bounded key (gameweek, hash bucket).
+        Partitions listed in ``values`` but left without rows are overwritten
+        by an empty part; finding them collects the distinct partition values
+        written, which callers bound (gameweeks, hash buckets).
         """
         data = [c for c in df.columns if c != column]
-        present = sorted(
-            r[column] for r in df.select(column).distinct().collect() if r[column] is not None
+        (
+            df.where(F.col(column).isNotNull())
+            .select(*data, column)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(column)
+            .parquet(self.path(name))
         )
-        if present:
-            (
-                df.where(F.col(column).isNotNull())
-                .select(*data, column)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(column)
-                .parquet(self.path(name))
-            )
+        values = set(values or ())
+        if not values:
+            return
+        present = {
+            r[column]
+            for r in self.spark.read.schema(df.select(*data, column).schema)
+            .parquet(self.path(name))
+            .where(F.col(column).isin(sorted(values)))
+            .select(column)
+            .distinct()
+            .collect()
+        }
         empty = self.spark.createDataFrame([], df.select(*data).schema)
-        for value in sorted(set(values or ()) - set(present)):
+        for value in sorted(values - present):
             empty.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
-        return present
 
     def reset_table(self, name: str) -> None:
         """Empty a table, keeping its schema."""

@@ -15,7 +15,13 @@ from minileague.functions import metric
 
 
 def parse_bootstrap(snapshots: DataFrame) -> DataFrame:
-    """Valid downloads with their body parsed into ``doc``."""
+    """Valid downloads with their body parsed into ``doc``.
+
+    Already parsed input (with a ``doc`` column) is returned as it is, so
+    callers may parse once and derive every table from the result.
+    """
+    if "doc" in snapshots.columns:
+        return snapshots
     return snapshots.where(F.try_parse_json("body").isNotNull()).select(
         "snapshot_id",
         "gw",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,13 @@ def read_state(store: TableStore, name: str, buckets: list[int] | None = None) -
     """A state table (all columns, ``bucket`` included), pruned to ``buckets``."""
     if not store.exists(name):
         return None
-    df = store.spark.read.parquet(store.path(name))
+    try:
+        df = store.spark.read.parquet(store.path(name))
+    except AnalysisException as err:
+        # Written only from empty batches so far: no data file to read a schema from.
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
     return df if buckets is None else df.where(F.col("bucket").isin(buckets))
 
 
