@@ -104,9 +104,10 @@ class TableStore:
     ) -> None:
         """Replace the ``column=value`` partitions present in ``df`` plus ``values``.
 
-        Partitions listed in ``values`` but left without rows are overwritten
-        by an empty part; finding them collects the distinct partition values
-        written, which callers bound (gameweeks, hash buckets).
+        Partitions listed in ``values`` but without rows in ``df`` are
+        overwritten by an empty part; finding them collects the distinct
+        listed values present in ``df``, which callers bound (gameweeks, hash
+        buckets).
         """
         data = [c for c in df.columns if c != column]
         (
@@ -122,12 +123,7 @@ class TableStore:
             return
         present = {
             r[column]
-            for r in self.spark.read.schema(df.select(*data, column).schema)
-            .parquet(self.path(name))
-            .where(F.col(column).isin(sorted(values)))
-            .select(column)
-            .distinct()
-            .collect()
+            for r in df.where(F.col(column).isin(sorted(values))).select(column).distinct().collect()
         }
         empty = self.spark.createDataFrame([], df.select(*data).schema)
         for value in sorted(values - present):
