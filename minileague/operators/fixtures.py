@@ -21,8 +21,8 @@ def fixture_counts_by_team(fixtures: DataFrame, teams: DataFrame) -> DataFrame:
     """Fixtures per (gameweek, team) for every gameweek and team: 0 is a blank, 2+ a double.
 
     The grid is the product of two dimensions of the game (at most 38
-    gameweeks and a few dozen teams), so it is built by giving each team the
-    one-row list of gameweeks and exploding it.
+    gameweeks and a few dozen teams): each team row receives the season's
+    gameweek list as a scalar subquery and explodes it.
     """
     counts = (
         fixture_sides(fixtures)
@@ -36,7 +36,7 @@ def fixture_counts_by_team(fixtures: DataFrame, teams: DataFrame) -> DataFrame:
     )
     grid = (
         teams.select(F.col("id").alias("team"))
-        .join(F.broadcast(gameweeks), how="cross")
+        .withColumn("gws", gameweeks.scalar())
         .select(F.explode("gws").alias("gw"), "team")
     )
     return (

@@ -101,7 +101,9 @@ def season_to_date_standings(league: League) -> DataFrame:
     history = per_gw.groupBy("name", "club").agg(
         F.collect_list(F.struct("gw", "starter", "captain", "bench", "value", "transfers")).alias("h")
     )
-    grid = history.join(F.broadcast(gameweeks), how="cross").select(
+    # The season's gameweek list (at most 38 values) is a scalar subquery:
+    # Spark computes it once and hands it to every task, no join needed.
+    grid = history.withColumn("gws", gameweeks.scalar()).select(
         "name",
         "club",
         "h",

@@ -17,12 +17,12 @@ def missing_entry_fetches(league: League) -> DataFrame:
     one season's length, so it is collected per manager and the range is
     filtered against it without a second join.
     """
-    last = league.bootstrap_snapshots.agg(F.max("gw").alias("last_gw"))
+    last = league.bootstrap_snapshots.agg(F.max("gw")).scalar()
     usable = league.chosen_pages.groupBy("ent_id").agg(
         F.min("gw").alias("first_gw"), F.collect_set("gw").alias("have")
     )
     managers = league.managers.select(F.col("id").alias("ent_id"))
-    per_manager = managers.join(usable, "ent_id", "left").join(F.broadcast(last), how="cross")
+    per_manager = managers.join(usable, "ent_id", "left").withColumn("last_gw", last)
     wanted = per_manager.withColumn("start", F.coalesce("first_gw", F.lit(1))).select(
         "ent_id",
         "have",
