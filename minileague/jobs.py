@@ -6,7 +6,7 @@ Every job takes ``(spark, landing)`` where ``landing`` holds
 store tables or write exports take ``store`` (a folder); when it is omitted a
 fresh folder under ``spark.checkpoint.dir`` is used. Jobs that write return
 the stored result read back. Gameweek parameters default to ``GAMEWEEK``;
-pass the round you want.
+pass the gameweek you want.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ __all__ = [
     "stream_standings_all_gameweeks",
 ]
 
-# Default round for the one-gameweek reports and the squad-value gameweek.
+# Default gameweek for the one-gameweek reports and the squad-value gameweek.
 GAMEWEEK = 20
 
 
@@ -258,8 +258,8 @@ def load_transfer_history(spark: SparkSession, landing: str, store: str | None =
 def backfill_season(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
     """Load attributes, picks, entry and transfer history of every landed gameweek.
 
-    Rejected gameweeks are skipped and their offending keys reported in the
-    driver log; returns rows written per table and gameweek.
+    Rejected gameweeks are skipped and their offending keys printed; returns
+    rows written per table and gameweek.
     """
     league = _league(spark, landing).materialize()
     s = _store(spark, store)

@@ -69,7 +69,7 @@ def gameweek_standings(league: League, gw: int) -> DataFrame:
 def standings_all_gameweeks(league: League, gameweeks: list[int] | None = None) -> DataFrame:
     """Every gameweek's league table, each ordered and gapped on its own.
 
-    ``gameweeks`` restricts the result to those rounds.
+    ``gameweeks`` restricts the result to those gameweeks.
     """
     rows = _named(league.manager_gameweeks)
     if gameweeks is not None:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,8 +19,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``checkpoint()`` use the configured shared folder."""
-    root = checkpoint_dir(spark)
+    """Make ``checkpoint()`` use the configured shared folder.
+
+    When none is configured, a folder under the session's warehouse (where
+    Spark keeps managed tables) is used.
+    """
+    try:
+        root = checkpoint_dir(spark)
+    except RuntimeError:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/minileague-checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
@@ -43,15 +49,8 @@ def new_store_root(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage before it is used several times.
 
-    With a checkpoint folder configured the rows are written there (they
-    survive the loss of an executor); otherwise they are persisted in memory
-    and on disk.
+    The rows are written to the checkpoint folder, so they survive the loss
+    of an executor and later stages read files instead of the lineage.
     """
-    spark = df.sparkSession
-    try:
-        ensure_checkpoint_dir(spark)
-    except RuntimeError:
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        kept.count()
-        return kept
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
