@@ -40,8 +40,9 @@ __all__ = [
 GAMEWEEK = 20
 
 
-def _league(spark: SparkSession, landing: str) -> League:
-    return League.from_folder(spark, landing)
+def _league(spark: SparkSession, landing: str, gw: int | None = None) -> League:
+    """The landed season; with ``gw`` only that gameweek's squad pages are read."""
+    return League.from_folder(spark, landing, None if gw is None else [gw])
 
 
 def _store(spark: SparkSession, store: str | None) -> TableStore:
@@ -287,7 +288,7 @@ def reload_gameweek(
     written. A gameweek that now has no rows is emptied. Rerunning gives the
     same tables.
     """
-    league = _league(spark, landing).materialize()
+    league = _league(spark, landing, gw).materialize()
     s = _store(spark, store)
     for label, violations in (
         ("attributes", league.attribute_violations),
@@ -344,7 +345,7 @@ def export_captains(spark: SparkSession, landing: str, store: str | None = None)
 
 def captain_summary(spark: SparkSession, landing: str, gw: int = GAMEWEEK) -> DataFrame:
     """Each manager's captain, chip and (negative) transfer penalty in one gameweek."""
-    return reports.captain_summary(_league(spark, landing), gw)
+    return reports.captain_summary(_league(spark, landing, gw), gw)
 
 
 def captain_summary_all_gameweeks(spark: SparkSession, landing: str) -> DataFrame:
@@ -397,22 +398,22 @@ def count_by_opponent(spark: SparkSession, landing: str) -> DataFrame:
 
 def count_by_player_gw(spark: SparkSession, landing: str, gw: int = GAMEWEEK) -> DataFrame:
     """Top ten player names by starter picks in one gameweek."""
-    return reports.pick_counts(_league(spark, landing), "web_name", gw)
+    return reports.pick_counts(_league(spark, landing, gw), "web_name", gw)
 
 
 def count_by_position_gw(spark: SparkSession, landing: str, gw: int = GAMEWEEK) -> DataFrame:
     """Top ten positions by starter picks in one gameweek."""
-    return reports.pick_counts(_league(spark, landing), "element_type", gw)
+    return reports.pick_counts(_league(spark, landing, gw), "element_type", gw)
 
 
 def count_by_team_gw(spark: SparkSession, landing: str, gw: int = GAMEWEEK) -> DataFrame:
     """Starter picks per player team in one gameweek, all teams."""
-    return reports.pick_counts(_league(spark, landing), "team", gw, k=None)
+    return reports.pick_counts(_league(spark, landing, gw), "team", gw, k=None)
 
 
 def count_by_opponent_gw(spark: SparkSession, landing: str, gw: int = GAMEWEEK) -> DataFrame:
     """Starter picks per opponent in one gameweek, all opponents."""
-    return reports.pick_counts(_league(spark, landing), "against", gw, k=None)
+    return reports.pick_counts(_league(spark, landing, gw), "against", gw, k=None)
 
 
 def count_by_player_all_gameweeks(spark: SparkSession, landing: str) -> DataFrame:
@@ -428,7 +429,7 @@ def gameweek_standings(
 ) -> DataFrame:
     """One gameweek's league table, stored as that gameweek of ``stat`` and appended to ``stat_gw_csv``."""
     s = _store(spark, store)
-    table = standings.gameweek_standings(_league(spark, landing), gw)
+    table = standings.gameweek_standings(_league(spark, landing, gw), gw)
     s.replace_gameweeks(table, "stat", [gw], validated=True)
     stored = s.read("stat").where(F.col("gw") == gw)
     append_csv(stored, f"{s.root}/stat_gw_csv")
@@ -469,5 +470,5 @@ def gameweek_standings_by_league(
     spark: SparkSession, landing: str, gw: int = GAMEWEEK
 ) -> DataFrame:
     """One gameweek's table inside every landed league."""
-    return standings.gameweek_standings_by_league(_league(spark, landing), gw)
+    return standings.gameweek_standings_by_league(_league(spark, landing, gw), gw)
 

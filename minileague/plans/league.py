@@ -42,7 +42,18 @@ class League:
         league_pages: DataFrame | None,
         bootstrap_snapshots: DataFrame | None,
         fixture_feeds: DataFrame | None,
+        gameweeks: list[int] | None = None,
     ) -> None:
+        """``gameweeks`` scopes squad pages and player stats to those rounds.
+
+        The filter is applied to the landed squad pages, so it reaches the
+        Parquet scan (and prunes gameweek folders when the landing is
+        partitioned that way); dimensions and the latest player list are
+        always built from every download.
+        """
+        self.gameweeks = None if gameweeks is None else sorted({int(g) for g in gameweeks})
+        if entry_pages is not None and self.gameweeks is not None:
+            entry_pages = entry_pages.where(F.col("gw").isin(self.gameweeks))
         self.entry_pages = entry_pages
         self.league_pages = league_pages
         self.bootstrap_snapshots = bootstrap_snapshots
@@ -76,13 +87,16 @@ class League:
         return self
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "League":
+    def from_folder(
+        cls, spark: SparkSession, folder: str, gameweeks: list[int] | None = None
+    ) -> "League":
         """Read the four landed tables from ``folder/<name>.parquet``."""
         return cls(
             sources.read_landed(spark, folder, "entry_pages"),
             sources.read_landed(spark, folder, "league_pages"),
             sources.read_landed(spark, folder, "bootstrap_snapshots"),
             sources.read_landed(spark, folder, "fixture_feeds"),
+            gameweeks,
         )
 
     # ---- dimensions -----------------------------------------------------
@@ -118,7 +132,10 @@ class League:
 
     @cached_property
     def player_stats(self) -> DataFrame:
-        return sources.read_player_stats(self.bootstrap_docs)
+        stats = sources.read_player_stats(self.bootstrap_docs)
+        if self.gameweeks is not None:
+            stats = stats.where(F.col("gw").isin(self.gameweeks))
+        return stats
 
     # ---- attributes -----------------------------------------------------
 
