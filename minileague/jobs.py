@@ -11,13 +11,15 @@ pass the gameweek you want.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minileague import sources
 from minileague.operators.fixtures import fixture_counts_by_team as _fixture_counts
 from minileague.operators.fixtures import fixture_sides as _fixture_sides
-from minileague.operators.validation import rejected_gameweeks
+from minileague.operators.validation import KeyViolationError, rejected_gameweeks
 from minileague.plans import reports, standings, worklist
 from minileague.plans.league import League
 from minileague.runtime import new_store_root
@@ -39,6 +41,8 @@ __all__ = [
 # Default gameweek for the one-gameweek reports and the squad-value gameweek.
 GAMEWEEK = 20
 
+log = logging.getLogger("minileague")
+
 
 def _league(spark: SparkSession, landing: str, gw: int | None = None) -> League:
     """The landed season; with ``gw`` only that gameweek's squad pages are read."""
@@ -49,6 +53,27 @@ def _store(spark: SparkSession, store: str | None) -> TableStore:
     return TableStore(spark, store or new_store_root(spark))
 
 
+def _report_rejections(label: str, violations: DataFrame) -> list[int]:
+    """Log each rejected gameweek with a few of its repeated keys; return the gameweeks."""
+    rejected = [r["gw"] for r in rejected_gameweeks(violations).orderBy("gw").collect()]
+    for gw in rejected:
+        keys = [k.asDict() for k in violations.where(F.col("gw") == gw).limit(5).collect()]
+        log.warning("%s: gameweek %s rejected, repeated keys e.g. %s", label, gw, keys)
+    return rejected
+
+
+def _quarantine_game_documents(league: League, s: TableStore) -> None:
+    """Keep unparsable master documents and fixture lists aside for inspection."""
+    bad_boot = league.bootstrap_snapshots.where(F.try_parse_json("body").isNull()).dropDuplicates(
+        ["snapshot_id"]
+    )
+    bad_feeds = league.fixture_feeds.where(
+        F.try_parse_json("body").isNull() | ~F.ltrim("body").startswith("[")
+    )
+    s.replace_table(bad_boot, "bootstrap_quarantine")
+    s.replace_table(bad_feeds, "fixture_feed_quarantine")
+
+
 # ---- dimensions ----------------------------------------------------------
 
 
@@ -100,6 +125,7 @@ def load_dimensions(spark: SparkSession, landing: str, store: str | None = None)
     league = _league(spark, landing)
     s = _store(spark, store)
     s.replace_table(sources.quarantine_league_pages(league.league_pages), "league_page_quarantine")
+    _quarantine_game_documents(league, s)
     s.insert_if_absent(league.managers, "managers")
     s.insert_if_absent(league.teams, "teams")
     s.insert_if_absent(league.positions, "positions")
@@ -173,6 +199,7 @@ def build_attributes(spark: SparkSession, landing: str, store: str | None = None
     """
     league = _league(spark, landing)
     s = _store(spark, store)
+    _report_rejections("attributes", league.attribute_violations)
     s.replace_gameweeks(league.attributes, "attributes", validated=True)
     return s.read("attributes")
 
@@ -236,6 +263,7 @@ def load_picks(spark: SparkSession, landing: str, store: str | None = None) -> D
     """
     league = _league(spark, landing).materialize()
     s = _store(spark, store)
+    _report_rejections("picks", league.pick_violations)
     s.replace_gameweeks(league.picks, "picks", validated=True)
     s.replace_gameweeks(league.entry_history, "entry_history")
     s.replace_gameweeks(league.transfer_history, "transfer_history")
@@ -259,18 +287,13 @@ def load_transfer_history(spark: SparkSession, landing: str, store: str | None =
 def backfill_season(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
     """Load attributes, picks, entry and transfer history of every landed gameweek.
 
-    Rejected gameweeks are skipped and their offending keys printed; returns
+    Rejected gameweeks are skipped and logged with their offending keys; returns
     rows written per table and gameweek.
     """
     league = _league(spark, landing).materialize()
     s = _store(spark, store)
-    for label, violations in (
-        ("attributes", league.attribute_violations),
-        ("picks", league.pick_violations),
-    ):
-        for row in rejected_gameweeks(violations).orderBy("gw").collect():
-            keys = violations.where(F.col("gw") == row["gw"]).limit(5).collect()
-            print(f"{label}: gameweek {row['gw']} rejected, repeated keys e.g. {[k.asDict() for k in keys]}")
+    _report_rejections("attributes", league.attribute_violations)
+    _report_rejections("picks", league.pick_violations)
     _write_facts(league, s)
     counts = [s.row_counts(n, by_gameweek=True) for n in ("attributes", "picks", "entry_history", "transfer_history")]
     out = counts[0]
@@ -296,8 +319,6 @@ def reload_gameweek(
     ):
         bad = violations.where(F.col("gw") == gw).limit(20).collect()
         if bad:
-            from minileague.operators.validation import KeyViolationError
-
             raise KeyViolationError(
                 f"gameweek {gw} rejected ({label}): repeated keys {[r.asDict() for r in bad]}"
             )

@@ -197,6 +197,8 @@ KEYS = {
     "league_page_quarantine": ["page_fetch_id"],
     "landed_bootstrap_snapshots": ["snapshot_id"],
     "landed_fixture_feeds": ["feed_id"],
+    "bootstrap_quarantine": ["snapshot_id"],
+    "fixture_feed_quarantine": ["feed_id"],
 }
 TABLES = {
     "managers": MANAGERS,
@@ -213,5 +215,7 @@ TABLES = {
     "league_page_quarantine": LEAGUE_PAGE_QUARANTINE,
     "landed_bootstrap_snapshots": BOOTSTRAP_SNAPSHOTS,
     "landed_fixture_feeds": FIXTURE_FEEDS,
+    "bootstrap_quarantine": BOOTSTRAP_SNAPSHOTS,
+    "fixture_feed_quarantine": FIXTURE_FEEDS,
 }
 GAMEWEEK_TABLES = ("attributes", "picks", "entry_history", "transfer_history", "stat")
