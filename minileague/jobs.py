@@ -124,6 +124,7 @@ def load_dimensions(spark: SparkSession, landing: str, store: str | None = None)
     """
     league = _league(spark, landing)
     s = _store(spark, store)
+    s.create_tables(["managers", "teams", "positions", "players", "fixtures"])
     s.replace_table(sources.quarantine_league_pages(league.league_pages), "league_page_quarantine")
     _quarantine_game_documents(league, s)
     s.insert_if_absent(league.managers, "managers")
@@ -151,9 +152,7 @@ def scan_stored_tables(spark: SparkSession, landing: str, store: str | None = No
     parts = []
     for name in ["managers", "teams", "fixtures", "positions", "players", "attributes", "picks"]:
         t = s.read(name)
-        first, second = t.columns[0], t.columns[1]
-        if name == "managers":
-            first, second = "id", "name"
+        first, second = ("id", "name") if name == "managers" else t.columns[:2]
         parts.append(
             t.select(
                 F.lit(name).alias("table_name"),
@@ -294,6 +293,7 @@ def backfill_season(spark: SparkSession, landing: str, store: str | None = None)
     s = _store(spark, store)
     _report_rejections("attributes", league.attribute_violations)
     _report_rejections("picks", league.pick_violations)
+    s.create_tables(["attributes", "picks", "entry_history", "transfer_history"])
     _write_facts(league, s)
     counts = [s.row_counts(n, by_gameweek=True) for n in ("attributes", "picks", "entry_history", "transfer_history")]
     out = counts[0]
@@ -333,11 +333,15 @@ def reload_gameweek(
 # ---- enriched picks ----------------------------------------------------------
 
 
+def define_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish ``df`` as the session view ``name``, replacing an earlier one."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def player_info(spark: SparkSession, landing: str) -> DataFrame:
     """The enriched pick table behind every report, also published as view ``player_info``."""
-    info = _league(spark, landing).player_info
-    info.createOrReplaceTempView("player_info")
-    return info
+    return define_view(_league(spark, landing).player_info, "player_info")
 
 
 def labelled_picks(spark: SparkSession, landing: str) -> DataFrame:

@@ -41,12 +41,13 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(self.path(name))
         return p.getFileSystem(conf).exists(p)
 
-    def read(self, name: str) -> DataFrame:
-        """The stored table with its declared schema; empty if never written."""
+    def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """The stored table with its declared schema (or just ``columns``); empty if never written."""
         schema = schemas.TABLES[name]
+        wanted = list(columns or schema.fieldNames())
         if not self.exists(name):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
+            return self.spark.createDataFrame([], schema).select(*wanted)
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*wanted)
 
     def create_tables(self, names: Iterable[str] | None = None) -> None:
         """Create every missing table empty, with its schema (partitioned by gw for facts)."""
