@@ -479,6 +479,11 @@ def standings_all_gameweeks(spark: SparkSession, landing: str, store: str | None
     return s.read("stat")
 
 
+def manager_gameweek_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Per manager and gameweek: net points, season total so far and overall rank."""
+    return standings.manager_gameweek_history(_league(spark, landing))
+
+
 def season_to_date_standings(spark: SparkSession, landing: str) -> DataFrame:
     """The season table as it stood after each gameweek."""
     return standings.season_to_date_standings(_league(spark, landing))

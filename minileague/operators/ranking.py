@@ -82,3 +82,27 @@ def top_k_per_group(
     """``top_k`` computed independently inside every group (e.g. per gameweek)."""
     w = Window.partitionBy(*group).orderBy(F.col(measure).desc_nulls_last(), F.col(key).asc())
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
+
+
+def with_rank(df: DataFrame, by: Sequence[str] = (), total: str = "total") -> DataFrame:
+    """Add ``rank``: 1 + the number of rows of the same table with a greater total.
+
+    Equal totals share a rank (competition ranking); a null total gets no
+    rank. As in ``with_gaps``, only the distinct totals of each table are
+    ordered, with the number of rows holding each, so no task sees a whole
+    table.
+    """
+    by = list(by)
+    df = materialize(df)
+    counts = (
+        df.where(F.col(total).isNotNull())
+        .groupBy(*by, total)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    above = Window.partitionBy(*by).orderBy(F.col(total).desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranks = counts.select(
+        *by, total, (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).alias("rank")
+    )
+    return df.join(broadcast_if_small(ranks), [*by, total], "left")

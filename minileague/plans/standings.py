@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from minileague.operators.ranking import table_order, with_gaps
+from minileague.operators.ranking import table_order, with_gaps, with_rank
 from minileague.plans.league import League
 
 # Functions below accept a League or any object exposing ``manager_gameweeks``
@@ -150,3 +150,34 @@ def gameweek_standings_by_league(league: League, gw: int) -> DataFrame:
         .select("league_id", "name", "club", "gw", *STANDINGS_COLUMNS[2:])
         .orderBy("league_id", *table_order())
     )
+
+
+def manager_gameweek_history(league: League) -> DataFrame:
+    """Each manager's season, gameweek by gameweek, with the overall rank.
+
+    One row per manager and gameweek with a pick or penalty row: ``points``
+    is that gameweek's net total (starters minus penalty, null when either
+    is missing), ``season_total`` the net total of every gameweek up to and
+    including it (starter sums minus penalty sums, as in the season table),
+    and ``overall_rank`` its competition rank among all managers with a row
+    in that gameweek (null for a null season total). Running sums use a
+    window per manager (at most one season of rows); the rank never sorts a
+    whole gameweek (see ``with_rank``).
+    """
+    mg = league.manager_gameweeks
+    upto = Window.partitionBy("ent_id").orderBy("gw").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    history = mg.select(
+        "ent_id",
+        "gw",
+        "name",
+        "club",
+        (F.col("starter") - F.col("transfers")).cast("bigint").alias("points"),
+        (F.sum("starter").over(upto) - F.sum("transfers").over(upto)).cast("bigint").alias("season_total"),
+    )
+    ranked = with_rank(history, by=["gw"], total="season_total")
+    return ranked.select(
+        "ent_id", "gw", "name", "club", "points", "season_total",
+        F.col("rank").cast("bigint").alias("overall_rank"),
+    ).orderBy("gw", F.col("season_total").desc_nulls_last(), "ent_id")

@@ -365,6 +365,25 @@ SEASON_TO_DATE_STANDINGS_SQL = _with(
     ),
 )
 
+MANAGER_GAMEWEEK_HISTORY_SQL = _with(
+    """
+SELECT ent_id, gw, name, club, points, season_total,
+       CASE WHEN season_total IS NOT NULL
+            THEN rank() OVER (PARTITION BY gw ORDER BY season_total DESC NULLS LAST) END AS overall_rank
+FROM (
+  SELECT k.ent_id, k.gw, k.name, k.club,
+         CAST(s.v - t.v AS BIGINT) AS points,
+         CAST(sum(s.v) OVER w - sum(t.v) OVER w AS BIGINT) AS season_total
+  FROM (SELECT DISTINCT ent_id, gw, name, club FROM player_info
+        UNION SELECT e.ent_id, e.gw, m.name, m.club FROM entry_history e JOIN managers m ON m.id = e.ent_id) k
+  LEFT JOIN (SELECT ent_id, gw, sum(mult * points) AS v FROM player_info WHERE mult > 0 GROUP BY ALL) s
+         ON s.ent_id = k.ent_id AND s.gw = k.gw
+  LEFT JOIN (SELECT ent_id, gw, sum(cost) AS v FROM entry_history GROUP BY ALL) t
+         ON t.ent_id = k.ent_id AND t.gw = k.gw
+  WINDOW w AS (PARTITION BY k.ent_id ORDER BY k.gw ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+"""
+)
+
 # ---- streams: once every row has landed they equal the batch tables ----------------
 
 STREAM_LOAD_MANAGERS_SQL = LOAD_MANAGERS_SQL

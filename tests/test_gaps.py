@@ -40,3 +40,20 @@ def test_gaps_match_window(spark, data):
     got = sorted(map(tuple, with_gaps(df, by=["league"]).select("league", "name", "club", "total", "next", "leader").collect()), key=repr)
     want = sorted(map(tuple, brute_force(df).collect()), key=repr)
     assert got == want
+
+
+@settings(max_examples=20, deadline=None)
+@given(rows)
+def test_rank_matches_window(spark, data):
+    from minileague.operators.ranking import with_rank
+
+    df = spark.createDataFrame(data, "league string, name string, club string, total bigint")
+    w = Window.partitionBy("league").orderBy(F.col("total").desc_nulls_last())
+    want = df.select(
+        "league", "name", "club", "total",
+        F.when(F.col("total").isNotNull(), F.rank().over(w)).cast("bigint").alias("rank"),
+    )
+    got = with_rank(df, by=["league"]).select(
+        "league", "name", "club", "total", F.col("rank").cast("bigint")
+    )
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
