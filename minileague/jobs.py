@@ -31,12 +31,6 @@ from minileague.streaming import (
     stream_standings_all_gameweeks,
 )
 
-__all__ = [
-    "stream_build_attributes",
-    "stream_load_managers",
-    "stream_load_picks",
-    "stream_standings_all_gameweeks",
-]
 
 # Default gameweek for the one-gameweek reports and the squad-value gameweek.
 GAMEWEEK = 20
@@ -502,3 +496,60 @@ def gameweek_standings_by_league(
     """One gameweek's table inside every landed league."""
     return standings.gameweek_standings_by_league(_league(spark, landing, gw), gw)
 
+
+__all__ = [
+    "attribute_key_violations",
+    "backfill_season",
+    "build_attributes",
+    "captain_summary",
+    "captain_summary_all_gameweeks",
+    "count_by_opponent",
+    "count_by_opponent_gw",
+    "count_by_player",
+    "count_by_player_all_gameweeks",
+    "count_by_player_gw",
+    "count_by_position",
+    "count_by_position_gw",
+    "count_by_team",
+    "count_by_team_gw",
+    "define_view",
+    "export_captains",
+    "export_picks",
+    "fixture_counts_by_team",
+    "fixture_sides",
+    "gameweek_standings",
+    "gameweek_standings_by_league",
+    "labelled_picks",
+    "load_dimensions",
+    "load_entry_history",
+    "load_fixtures",
+    "load_managers",
+    "load_picks",
+    "load_players",
+    "load_positions",
+    "load_teams",
+    "load_transfer_history",
+    "manager_gameweek_history",
+    "mean_by_opponent",
+    "mean_by_player",
+    "mean_by_position",
+    "mean_by_team",
+    "missing_entry_fetches",
+    "pick_key_violations",
+    "player_info",
+    "quarantine_entry_pages",
+    "quarantine_league_pages",
+    "read_player_stats",
+    "read_raw_picks",
+    "reload_gameweek",
+    "scan_stored_tables",
+    "season_standings",
+    "season_standings_by_league",
+    "season_to_date_standings",
+    "select_entry_fetches",
+    "standings_all_gameweeks",
+    "stream_build_attributes",
+    "stream_load_managers",
+    "stream_load_picks",
+    "stream_standings_all_gameweeks",
+]
