@@ -29,43 +29,40 @@ def document_lines(docs: DataFrame) -> DataFrame:
     return exploded.select("doc_id", "line_no", F.btrim("line", F.lit(BLANKS)).alias("line")).where("line != ''")
 
 
-def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
-    """Start (from 1) and length of the i-th of ``parts`` even segments; the last ones take the remainder."""
-    short = F.floor(length / parts).cast("int")
-    longer = length - short * parts
-    before = F.greatest(F.lit(0), F.lit(i) - (F.lit(parts) - longer)).cast("int")
-    return short * i + before + 1, short + F.when(F.lit(i) >= F.lit(parts) - longer, 1).otherwise(0)
+def _segment_keys(lines: DataFrame, places: list[tuple[int, int, int]], parts: int) -> DataFrame:
+    """``id, less, key`` for each line and place: the hash of the substring where a segment may be.
 
-
-def _key(length: Column, i: int, piece: Column) -> Column:
-    return F.xxhash64(length, F.lit(i), piece)
+    A place ``(less, i, shift)`` is that of the i-th segment of a line that is
+    ``less`` shorter, moved by ``shift``. Lines are cut into even segments, of
+    which the last ones take the remainder. The hash covers the shorter line's
+    length and the segment's number.
+    """
+    rows = F.explode(F.array(*[F.struct(*[F.lit(x).alias(n) for x, n in zip(place, ("less", "i", "shift"))]) for place in places]))
+    spread = lines.select("id", "line", "n", rows.alias("at")).select("id", "line", "n", "at.*")
+    evened = spread.selectExpr("*", "n - less as length", f"cast((n - less) div {parts} as int) as short", f"{parts} - (n - less) % {parts} as longer_from")
+    cut = evened.selectExpr("*", "short * i + greatest(0, i - longer_from) + shift + 1 as start", "short + if(i >= longer_from, 1, 0) as size")
+    return cut.where("start >= 1 and start + size <= n + 1").selectExpr("id", "less", "xxhash64(length, i, substring(line, start, size)) as key")
 
 
 def segment_index(lines: DataFrame, max_edits: int) -> DataFrame:
-    """``(key, id)``: each line under the hash of each of its segments."""
-    n = F.col("n")
-    keys = [_key(n, i, F.substring("line", *_segment(n, i, max_edits + 1))) for i in range(max_edits + 1)]
-    return lines.select(F.col("id").alias("found"), F.explode(F.array(*keys)).alias("key"))
+    """``found, key``: each line under each of its segments."""
+    parts = max_edits + 1
+    return _segment_keys(lines, [(0, i, 0) for i in range(parts)], parts).select(F.col("id").alias("found"), "key")
 
 
 def segment_probes(lines: DataFrame, max_edits: int) -> DataFrame:
-    """``(key, id, same_length)``: the substrings under which an equal or shorter match is indexed.
+    """``id, less, key``: the substrings under which a match that is ``less`` shorter is indexed.
 
     A segment can have moved only by the edits before it, and by the length
     difference less the edits after it; both limits together leave about
     ``max_edits ** 2 / 2`` places for each length.
     """
-    probes, parts = [], max_edits + 1
-    for less in range(max_edits + 1):
-        length = F.col("n") - less
+    parts, places = max_edits + 1, []
+    for less in range(parts):
         for i in range(parts):
-            start, size = _segment(length, i, parts)
             after = max_edits - i
-            for shift in range(max(-i, less - after), min(i, less + after) + 1):
-                at = start + shift
-                piece = F.when((at >= 1) & (at + size <= F.col("n") + 1), _key(length, i, F.substring("line", at, size)))
-                probes.append(F.struct(piece.alias("key"), F.lit(less == 0).alias("same_length")))
-    return lines.select("id", F.explode(F.array(*probes)).alias("p")).select("id", "p.*").where("key is not null")
+            places += [(less, i, shift) for shift in range(max(-i, less - after), min(i, less + after) + 1)]
+    return _segment_keys(lines, places, parts)
 
 
 def _let(value: Column, use) -> Column:
@@ -132,7 +129,7 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     pairs = (
         segment_probes(distinct, max_edits)
         .join(segment_index(distinct, max_edits), "key")
-        .where((F.col("found") != F.col("id")) & (~F.col("same_length") | (F.col("found") < F.col("id"))))
+        .where((F.col("found") != F.col("id")) & ((F.col("less") > 0) | (F.col("found") < F.col("id"))))
         .select(F.col("found").alias("a"), F.col("id").alias("b"))
         .distinct()
     )

@@ -63,9 +63,9 @@ def test_chain_marginals_equal_enumeration():
 
 def test_language_model_learns_and_counts(spark):
     rng = random.Random(2)
-    parts = ["ba", "ke", "lo", "ri", "sut", "mon", "da", "vi"]
-    # Most words of a new text are new, but spelled like the known ones.
-    texts = [" ".join("".join(rng.choices(parts, k=rng.randint(3, 7))) for _ in range(60)) for _ in range(300)] + [None, "", "É X", "\u0000 q"]
+    # Each word follows from the one before, which word frequencies alone cannot tell.
+    cycle = ["bake", "lori", "sut", "mona", "davi", "eplu", "ok", "tirza", "wem", "hulo"] * 7
+    texts = [" ".join(cycle[at : at + 50]) for at in rng.choices(range(10), k=300)] + [None, "", "É X", "\u0000 q"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, score string")
     known = docs.where("doc_id % 10 != 0")
     got = {r.doc_id: r for r in suffix_tree_lm.score_documents(docs, known).collect()}
