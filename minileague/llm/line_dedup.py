@@ -20,6 +20,8 @@ from minileague.runtime import materialize
 MAX_EDITS = 2
 #: Shorter lines are compared exactly: two edits make another short line of them.
 MIN_CHARS = 25
+#: Lines are fetched for verification by this many buckets of their hash.
+BUCKETS = 1 << 20
 BLANKS = " \t\n\r\x0b\x0c"
 
 
@@ -79,7 +81,6 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
     distance is summed along the diagonal that ends in the last cell.
     """
     width = 2 * max_edits + 1
-    gap = F.char_length(right) - F.char_length(left)
 
     def band(value: Column) -> Column:
         return value.bitwiseAND(F.lit((1 << width) - 1))
@@ -93,7 +94,7 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
         return bits
 
     def advance(state: Column, same: Column) -> Column:
-        up, down, at = state["up"], state["down"], state["at"]
+        up, down, at, gap = state["up"], state["down"], state["at"], state["gap"]
         free = band((same.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(same).bitwiseOR(down))
 
         def next_state(free: Column) -> Column:
@@ -104,19 +105,45 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
                 band(free.bitwiseAND(up).bitwiseOR(F.bitwise_not(moved.bitwiseOR(rise)))).alias("up"),
                 moved.bitwiseAND(rise).alias("down"),
                 (at + 1).alias("at"),
+                gap.alias("gap"),
                 (state["edits"] + F.when((at >= gap) & costs, 1).otherwise(0)).alias("edits"),
             )
 
         return _let(free, next_state)
 
-    start = F.struct(
-        F.lit(((1 << (max_edits + 1)) - 1) << max_edits).alias("up"),
-        F.lit(0).alias("down"),
-        F.lit(0).alias("at"),
-        gap.alias("edits"),
-    )
-    columns = _let(F.split(left, ""), lambda a: F.transform(F.split(right, ""), lambda char, at: matches(a, char, at)))
-    return F.aggregate(columns, start, advance, lambda end: end["edits"] <= max_edits)
+    def distance(part: Column) -> Column:
+        gap = F.char_length(part["right"]) - F.char_length(part["left"])
+        start = F.struct(
+            F.lit(((1 << (max_edits + 1)) - 1) << max_edits).alias("up"),
+            F.lit(0).alias("down"),
+            F.lit(0).alias("at"),
+            gap.alias("gap"),
+            gap.alias("edits"),
+        )
+        a, b = F.split(part["left"], ""), F.split(part["right"], "")
+        columns = _let(a, lambda a: F.transform(b, lambda char, at: matches(a, char, at)))
+        return F.when(part["right"] == "", True).otherwise(F.aggregate(columns, start, advance, lambda end: end["edits"] <= max_edits))
+
+    return _let(differing_part(left, right), distance)
+
+
+def differing_part(left: Column, right: Column, blocks: int = 24) -> Column:
+    """Both lines without the blocks of characters that they begin or end with alike, which leaves their distance as it is."""
+    size = F.greatest(F.lit(8), (F.char_length(left) / blocks).cast("int"))
+
+    def alike(a: Column, b: Column) -> Column:
+        def differs(k: Column) -> Column:
+            return F.substring(a, k * size + 1, size) != F.substring(b, k * size + 1, size)
+
+        whole = F.floor(F.char_length(left) / size).cast("int")
+        first = F.array_position(F.transform(F.sequence(F.lit(0), whole), lambda k: differs(k) | (k == whole)), True)
+        return (first - 1).cast("int") * size
+
+    start = alike(left, right)
+    end = F.least(alike(F.reverse(left), F.reverse(right)), F.char_length(left) - start)
+    return _let(F.struct(start.alias("start"), end.alias("end")), lambda cut: F.struct(*[
+        F.substring(x, cut["start"] + 1, F.char_length(x) - cut["start"] - cut["end"]).alias(n) for x, n in ((left, "left"), (right, "right"))
+    ]))
 
 
 def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -126,14 +153,17 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
         .select(F.xxhash64("line").alias("id"), "line", F.char_length("line").alias("n"))
         .where(F.col("n") >= max(min_chars, 2 * max_edits + 2))
     )
-    pairs = (
+    pairs = materialize(
         segment_probes(distinct, max_edits)
         .join(segment_index(distinct, max_edits), "key")
         .where((F.col("found") != F.col("id")) & ((F.col("less") > 0) | (F.col("found") < F.col("id"))))
         .select(F.col("found").alias("a"), F.col("id").alias("b"))
         .distinct()
     )
-    texts = distinct.select("id", "line")
+    # Most lines are in no pair. At most BUCKETS numbers are broadcast to leave them out of the joins.
+    bucket = F.col("id").bitwiseAND(F.lit(BUCKETS - 1))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(bucket.alias("bucket")).distinct()
+    texts = distinct.select("id", "line", bucket.alias("bucket")).join(F.broadcast(wanted), "bucket", "left_semi").select("id", "line")
     return (
         pairs.join(texts.toDF("a", "left"), "a")
         .join(texts.toDF("b", "right"), "b")
