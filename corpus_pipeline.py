@@ -16,7 +16,7 @@ from minileague.llm.packing import pack_documents
 from minileague.llm.quality_rules import drop_low_quality
 from minileague.llm.queries import read_table
 from minileague.llm.simhash_dedup import drop_near_duplicates
-from minileague.runtime import checkpoint_dir
+from minileague.runtime import ensure_checkpoint_dir
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -52,7 +52,7 @@ STAGES: list[tuple[str, Stage]] = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents in ``sf_dir``; each result stays in the shared checkpoint folder."""
-    folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = f"{ensure_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
