@@ -16,14 +16,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minileague import sources
+from minileague import schemas, sources
 from minileague.operators.fixtures import fixture_counts_by_team as _fixture_counts
 from minileague.operators.fixtures import fixture_sides as _fixture_sides
-from minileague.operators.validation import KeyViolationError, rejected_gameweeks
+from minileague.operators.ranking import table_order
+from minileague.operators.validation import KeyViolationError
 from minileague.plans import reports, standings, worklist
 from minileague.plans.league import League
 from minileague.runtime import new_store_root
 from minileague.sinks import TableStore, append_csv, write_csv
+from minileague.sources.bodies import parsed_body
 from minileague.streaming import (
     stream_build_attributes,
     stream_load_managers,
@@ -47,23 +49,19 @@ def _store(spark: SparkSession, store: str | None) -> TableStore:
     return TableStore(spark, store or new_store_root(spark))
 
 
-def _report_rejections(label: str, violations: DataFrame) -> list[int]:
-    """Log each rejected gameweek with a few of its repeated keys; return the gameweeks."""
-    rejected = [r["gw"] for r in rejected_gameweeks(violations).orderBy("gw").collect()]
-    for gw in rejected:
-        keys = [k.asDict() for k in violations.where(F.col("gw") == gw).limit(5).collect()]
-        log.warning("%s: gameweek %s rejected, repeated keys e.g. %s", label, gw, keys)
-    return rejected
+def _report_rejections(store: TableStore, label: str, violations: DataFrame) -> None:
+    """Store all repeated keys that reject gameweeks, and log their number and place."""
+    n, path = store.keep_rejected_keys(violations, label)
+    if n:
+        log.warning("%s: gameweeks rejected for %s repeated keys, listed in %s", label, n, path)
 
 
 def _quarantine_game_documents(league: League, s: TableStore) -> None:
     """Keep unparsable master documents and fixture lists aside for inspection."""
-    bad_boot = league.bootstrap_snapshots.where(F.try_parse_json("body").isNull()).dropDuplicates(
-        ["snapshot_id"]
-    )
-    bad_feeds = league.fixture_feeds.where(
-        F.try_parse_json("body").isNull() | ~F.ltrim("body").startswith("[")
-    )
+    boot = league.bootstrap_snapshots.select("*", parsed_body(schemas.BOOTSTRAP_BODY).alias("doc"))
+    feeds = league.fixture_feeds.select("*", parsed_body(schemas.FIXTURE_BODY).alias("doc"))
+    bad_boot = boot.where("doc is null").dropDuplicates(["snapshot_id"])
+    bad_feeds = feeds.where("doc is null")
     s.replace_table(bad_boot, "bootstrap_quarantine")
     s.replace_table(bad_feeds, "fixture_feed_quarantine")
 
@@ -192,7 +190,7 @@ def build_attributes(spark: SparkSession, landing: str, store: str | None = None
     """
     league = _league(spark, landing)
     s = _store(spark, store)
-    _report_rejections("attributes", league.attribute_violations)
+    _report_rejections(s, "attributes", league.attribute_violations)
     s.replace_gameweeks(league.attributes, "attributes", validated=True)
     return s.read("attributes")
 
@@ -254,9 +252,9 @@ def load_picks(spark: SparkSession, landing: str, store: str | None = None) -> D
     Also writes entry_history and transfer_history. A gameweek repeating a
     pick key is left out (see ``pick_key_violations``).
     """
-    league = _league(spark, landing).materialize()
+    league = _league(spark, landing)
     s = _store(spark, store)
-    _report_rejections("picks", league.pick_violations)
+    _report_rejections(s, "picks", league.pick_violations)
     s.replace_gameweeks(league.picks, "picks", validated=True)
     s.replace_gameweeks(league.entry_history, "entry_history")
     s.replace_gameweeks(league.transfer_history, "transfer_history")
@@ -283,10 +281,10 @@ def backfill_season(spark: SparkSession, landing: str, store: str | None = None)
     Rejected gameweeks are skipped and logged with their offending keys; returns
     rows written per table and gameweek.
     """
-    league = _league(spark, landing).materialize()
+    league = _league(spark, landing)
     s = _store(spark, store)
-    _report_rejections("attributes", league.attribute_violations)
-    _report_rejections("picks", league.pick_violations)
+    _report_rejections(s, "attributes", league.attribute_violations)
+    _report_rejections(s, "picks", league.pick_violations)
     s.create_tables(["attributes", "picks", "entry_history", "transfer_history"])
     _write_facts(league, s)
     counts = [s.row_counts(n, by_gameweek=True) for n in ("attributes", "picks", "entry_history", "transfer_history")]
@@ -305,17 +303,15 @@ def reload_gameweek(
     written. A gameweek that now has no rows is emptied. Rerunning gives the
     same tables.
     """
-    league = _league(spark, landing, gw).materialize()
+    league = _league(spark, landing, gw)
     s = _store(spark, store)
     for label, violations in (
         ("attributes", league.attribute_violations),
         ("picks", league.pick_violations),
     ):
-        bad = violations.where(F.col("gw") == gw).limit(20).collect()
-        if bad:
-            raise KeyViolationError(
-                f"gameweek {gw} rejected ({label}): repeated keys {[r.asDict() for r in bad]}"
-            )
+        n, path = s.keep_rejected_keys(violations.where(F.col("gw") == gw), label)
+        if n:
+            raise KeyViolationError(f"gameweek {gw} rejected ({label}): {n} repeated keys, listed in {path}")
     one = F.col("gw") == F.lit(int(gw))
     s.replace_gameweeks(league.attributes.where(one), "attributes", [gw])
     s.replace_gameweeks(league.picks.where(one), "picks", [gw])
@@ -450,7 +446,7 @@ def gameweek_standings(
     s = _store(spark, store)
     table = standings.gameweek_standings(_league(spark, landing, gw), gw)
     s.replace_gameweeks(table, "stat", [gw], validated=True)
-    stored = s.read("stat").where(F.col("gw") == gw)
+    stored = s.read("stat").where(F.col("gw") == gw).orderBy(*table_order())
     append_csv(stored, f"{s.root}/stat_gw_csv")
     return stored
 
@@ -470,7 +466,7 @@ def standings_all_gameweeks(spark: SparkSession, landing: str, store: str | None
     s = _store(spark, store)
     table = standings.standings_all_gameweeks(_league(spark, landing))
     s.replace_gameweeks(table, "stat", validated=True)
-    return s.read("stat")
+    return s.read("stat").orderBy("gw", *table_order())
 
 
 def manager_gameweek_history(spark: SparkSession, landing: str) -> DataFrame:

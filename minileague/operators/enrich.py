@@ -1,8 +1,8 @@
 """Joins that turn stats, fixtures and picks into scored, labelled rows.
 
 Player, fixture, attribute, team and position tables describe the game and
-do not grow with the number of managers, so they join by (size-checked)
-broadcast; picks never move for them.
+have a size fixed by its rules, so they join by broadcast; picks never move
+for them.
 """
 
 from __future__ import annotations
@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minileague.functions import fill_zero, price
-from minileague.operators.broadcast import broadcast_if_small
 from minileague.operators.fixtures import fixture_sides
 
 
 def with_stats(players: DataFrame, stats: DataFrame) -> DataFrame:
     """Stats of known players with their current team; unknown ids drop out."""
-    return stats.join(broadcast_if_small(players.select("id", "team")), "id", "inner")
+    return stats.join(F.broadcast(players.select("id", "team")), "id", "inner")
 
 
 def with_opponent(player_stats: DataFrame, fixtures: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def with_opponent(player_stats: DataFrame, fixtures: DataFrame) -> DataFrame:
     two fixtures gets two. A null fixture gameweek never matches.
     """
     sides = fixture_sides(fixtures).where(F.col("gw").isNotNull())
-    return player_stats.join(broadcast_if_small(sides), ["gw", "team"], "inner")
+    return player_stats.join(F.broadcast(sides), ["gw", "team"], "inner")
 
 
 def attribute_rows(candidates: DataFrame) -> DataFrame:
@@ -47,8 +46,8 @@ def attribute_rows(candidates: DataFrame) -> DataFrame:
 
 def with_labels(info: DataFrame, teams: DataFrame, positions: DataFrame) -> DataFrame:
     """Replace team, opponent and position ids by names; a missing name gives null."""
-    team_names = broadcast_if_small(teams.select("id", "name"))
-    position_names = broadcast_if_small(positions.select("id", "name"))
+    team_names = F.broadcast(teams.select("id", "name"))
+    position_names = F.broadcast(positions.select("id", "name"))
     t = team_names.alias("t")
     o = team_names.alias("o")
     p = position_names.alias("p")

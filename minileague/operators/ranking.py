@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from minileague.operators.broadcast import broadcast_if_small
 from minileague.runtime import materialize
 
 
@@ -38,7 +37,7 @@ def with_gaps(
     """
     by = list(by)
     # The table is read twice (distinct totals, then the join back); compute
-    # it once so the size check on the totals is cheap.
+    # it once.
     df = materialize(df)
     firsts = (
         df.where(F.col(total).isNotNull())
@@ -54,7 +53,7 @@ def with_gaps(
         F.lag(total).over(ordered).alias("_above"),
         F.max(total).over(whole).alias("_best"),
     )
-    joined = df.join(broadcast_if_small(steps), [*by, total], "left")
+    joined = df.join(steps, [*by, total], "left")
     is_first = F.struct(*ties) == F.col("_first")
     nxt = (
         F.when(F.col(total).isNull(), F.lit(0))
@@ -105,4 +104,4 @@ def with_rank(df: DataFrame, by: Sequence[str] = (), total: str = "total") -> Da
     ranks = counts.select(
         *by, total, (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).alias("rank")
     )
-    return df.join(broadcast_if_small(ranks), [*by, total], "left")
+    return df.join(ranks, [*by, total], "left")

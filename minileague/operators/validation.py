@@ -39,10 +39,5 @@ def drop_gameweeks(df: DataFrame, rejected: DataFrame) -> DataFrame:
     )
 
 
-def first_violations(violations: DataFrame, limit: int = 20) -> list:
-    """A bounded sample of offending keys, for error messages."""
-    return violations.limit(limit).collect()
-
-
 class KeyViolationError(ValueError):
     """A batch would write a primary key twice; nothing was written."""

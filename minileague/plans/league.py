@@ -21,13 +21,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minileague import sources
 from minileague.functions import weighted_points
-from minileague.operators.broadcast import broadcast_if_small
 from minileague.operators.enrich import attribute_rows, with_labels, with_opponent, with_stats
 from minileague.runtime import materialize
 from minileague.operators.validation import drop_gameweeks, key_violations, rejected_gameweeks
@@ -58,33 +56,6 @@ class League:
         self.league_pages = league_pages
         self.bootstrap_snapshots = bootstrap_snapshots
         self.fixture_feeds = fixture_feeds
-        self._persisted: list[DataFrame] = []
-
-    def unpersist(self) -> None:
-        """Release the game-sized tables this object keeps in memory."""
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Keep a table read by several branches; released by ``unpersist``."""
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(kept)
-        return kept
-
-    def _small(self, df: DataFrame) -> DataFrame:
-        """Keep a game-sized table (players, fixtures, attributes) for reuse."""
-        return self._keep(df)
-
-    def materialize(self) -> "League":
-        """Checkpoint the registered squad pages, for jobs writing several tables.
-
-        Call it before reading picks, entry history or reports; each write
-        then starts from one compact row per manager and gameweek instead of
-        parsing the landed bodies again.
-        """
-        self.__dict__["registered_pages"] = materialize(self.registered_pages)
-        return self
 
     @classmethod
     def from_folder(
@@ -112,23 +83,23 @@ class League:
     @cached_property
     def bootstrap_docs(self) -> DataFrame:
         """Valid master documents, parsed once (the table is game-sized)."""
-        return self._small(sources.parse_bootstrap(self.bootstrap_snapshots))
+        return materialize(sources.parse_bootstrap(self.bootstrap_snapshots))
 
     @cached_property
     def teams(self) -> DataFrame:
-        return self._small(sources.read_teams(self.bootstrap_docs))
+        return sources.read_teams(self.bootstrap_docs)
 
     @cached_property
     def positions(self) -> DataFrame:
-        return self._small(sources.read_positions(self.bootstrap_docs))
+        return sources.read_positions(self.bootstrap_docs)
 
     @cached_property
     def players(self) -> DataFrame:
-        return self._small(sources.read_players(self.bootstrap_docs))
+        return sources.read_players(self.bootstrap_docs)
 
     @cached_property
     def fixtures(self) -> DataFrame:
-        return self._small(sources.read_fixtures(self.fixture_feeds))
+        return sources.read_fixtures(self.fixture_feeds)
 
     @cached_property
     def player_stats(self) -> DataFrame:
@@ -143,7 +114,7 @@ class League:
     def attribute_candidates(self) -> DataFrame:
         """Attribute rows before the double-fixture check (one per player and fixture)."""
         joined = with_opponent(with_stats(self.players, self.player_stats), self.fixtures)
-        return self._small(attribute_rows(joined))
+        return materialize(attribute_rows(joined))
 
     @cached_property
     def attribute_violations(self) -> DataFrame:
@@ -154,7 +125,7 @@ class League:
     def attributes(self) -> DataFrame:
         """Per-player gameweek snapshot; double-fixture gameweeks have no rows."""
         rejected = rejected_gameweeks(self.attribute_violations)
-        return self._small(drop_gameweeks(self.attribute_candidates, rejected))
+        return drop_gameweeks(self.attribute_candidates, rejected)
 
     # ---- squad pages ----------------------------------------------------
 
@@ -166,17 +137,15 @@ class League:
     def registered_pages(self) -> DataFrame:
         """Chosen pages of managers listed on some league page, with name and club.
 
-        Every pick-level table and the key check start here. The rows are
-        kept (memory, then disk) so the checked branch and the kept branch
-        of a query read one computation; the cached relation keeps its
-        ``ent_id`` hash partitioning, so later groupings need no shuffle.
-        Jobs that write several tables call ``materialize`` instead, which
-        checkpoints them to the shared folder.
+        Every pick-level table and the key check start here, so the rows are
+        computed once and written to the shared checkpoint folder. Nothing is
+        cached under the path of a landed table: the next job reads what has
+        landed by then.
         """
         managers = self.managers.select(
             F.col("id").alias("ent_id"), "name", "club"
         )
-        return self._keep(self.chosen_pages.join(managers, "ent_id", "inner"))
+        return materialize(self.chosen_pages.join(managers, "ent_id", "inner"))
 
     @cached_property
     def raw_picks(self) -> DataFrame:
@@ -215,7 +184,7 @@ class League:
     @cached_property
     def enriched_picks(self) -> DataFrame:
         """Scored picks joined to the current players; internal columns kept."""
-        players = broadcast_if_small(self.players)
+        players = F.broadcast(self.players)
         return self.scored_picks.join(
             players.withColumnRenamed("id", "el_id"), "el_id", "inner"
         )
@@ -253,7 +222,7 @@ def pick_candidates(registered_pages: DataFrame, attributes: DataFrame, keep: tu
     picks = registered_pages.select(
         "gw", "ent_id", "name", "club", "active_chip", "cost", *keep, F.inline("picks")
     )
-    attrs = broadcast_if_small(
+    attrs = F.broadcast(
         attributes.select(
             "gw", F.col("id").alias("element"), F.col("event_points").alias("points"), "value", "against"
         )

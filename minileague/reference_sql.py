@@ -124,11 +124,12 @@ entry_history AS (
   FROM chosen WHERE ent_id IN (SELECT id FROM managers)),
 transfer_history AS (SELECT gw, ent_id AS id, cost FROM entry_history),
 player_info AS (
-  SELECT p.ent_id, p.gw, m.name, m.club, p.mult, p.points, a.value, a.against, pl.web_name, pl.team, pl.element_type
-  FROM picks p
-  JOIN managers m ON m.id = p.ent_id
-  JOIN attributes a ON a.id = p.el_id AND a.gw = p.gw
-  JOIN players pl ON pl.id = p.el_id),
+  SELECT ent_id, gw, m.name, m.club, mult, points, value, against, web_name, team, element_type
+  FROM picks
+  SEMI JOIN transfer_history h ON h.id = picks.ent_id AND h.gw = picks.gw
+  JOIN (SELECT gw, id AS el_id, value, against FROM attributes) USING (gw, el_id)
+  JOIN (SELECT id AS el_id, web_name, team, element_type FROM players) USING (el_id)
+  JOIN managers m ON m.id = ent_id),
 labelled_picks AS (
   SELECT i.ent_id, i.gw, i.name, i.club, i.mult, i.points, i.value, o.name AS against, i.web_name,
          t.name AS team, ps.name AS element_type, i.mult * i.points AS mult_points
@@ -289,81 +290,42 @@ WHERE rk <= 10
 # ---- standings ----------------------------------------------------------------------
 
 
-def _standings_sql(
-    pick_filter: str, transfer_filter: str, value_filter: str, group: list[str], extra_joins: str = ""
-) -> str:
-    """Five separate sums aligned by outer joins, then a global (per group) window."""
-    g = ", ".join(group)
-    join_on = " AND ".join(f"k.{c} IS NOT DISTINCT FROM x.{c}" for c in group)
-
-    def part(alias: str, expr: str, cond: str) -> str:
-        return f"LEFT JOIN (SELECT {g}, sum({expr}) AS v FROM info WHERE {cond} GROUP BY {g}) {alias} ON " + join_on.replace("x.", f"{alias}.")
-
-    partition = [c for c in group if c not in ("name", "club")]
-    part_by = f"PARTITION BY {', '.join(partition)} " if partition else ""
-    return f"""
-info AS (
-  SELECT i.* {extra_joins and ', ' + extra_joins.split('|')[0] or ''} FROM player_info i {extra_joins and extra_joins.split('|')[1] or ''}
-  WHERE i.name IS NOT NULL AND i.club IS NOT NULL AND {pick_filter}),
-tr AS (
-  SELECT t.gw, m.name, m.club, t.cost {extra_joins and ', ' + extra_joins.split('|')[0].replace('i.', 't.') or ''}
-  FROM transfer_history t JOIN managers m ON m.id = t.id {extra_joins and extra_joins.split('|')[1].replace('i.ent_id', 't.id') or ''}
-  WHERE m.name IS NOT NULL AND m.club IS NOT NULL AND {transfer_filter}),
-k AS (SELECT DISTINCT {g} FROM info UNION SELECT DISTINCT {g} FROM tr),
-summ AS (
-  SELECT k.*, s.v - t.v AS total, t.v AS transfers, c.v AS captain, b.v AS bench, v.v AS value
-  FROM k
-  {part('s', 'mult * points', 'mult > 0')}
-  {part('b', 'points', 'mult = 0')}
-  {part('c', 'mult * points', 'mult >= 2')}
-  {part('v', 'value', value_filter)}
-  LEFT JOIN (SELECT {g}, sum(cost) AS v FROM tr GROUP BY {g}) t ON {join_on.replace('x.', 't.')}),
-ranked AS (
-  SELECT *,
-         coalesce(abs(total - lag(total) OVER w), 0) AS nxt,
-         abs(total - first_value(total) OVER w) AS ldr
-  FROM summ
-  WINDOW w AS ({part_by}ORDER BY total DESC NULLS LAST, name, club))
-"""
+def _table_sql(key: str = "", where: str = "true", value_when: str = "true", tables: str = "", first: str = "", third: str = "") -> str:
+    """A league table for each ``key``: picks and penalties as one list of entries, summed by kind.
 
+    ``tables`` joins each entry to the tables that it counts in.
+    """
+    by = f"{key}, " if key else ""
+    partition = f"PARTITION BY {key}" if key else ""
+    return _with(
+        f"""
+SELECT {first}name, club, {third}total, CAST(coalesce(abs(lag(total) OVER place - total), 0) AS BIGINT) AS next,
+       CAST(max(total) OVER ({partition}) - total AS BIGINT) AS leader, transfers, captain, bench, value
+FROM (
+  SELECT {by}name, club,
+         CAST(sum(mult * points) FILTER (mult > 0) - sum(cost) AS BIGINT) AS total, CAST(sum(cost) AS BIGINT) AS transfers,
+         CAST(sum(mult * points) FILTER (mult > 1) AS BIGINT) AS captain, CAST(sum(points) FILTER (mult = 0) AS BIGINT) AS bench,
+         CAST(sum(value) FILTER ({value_when}) AS DOUBLE) AS value
+  FROM entries {tables}
+  WHERE name IS NOT NULL AND club IS NOT NULL AND {where}
+  GROUP BY ALL)
+WINDOW place AS ({partition} ORDER BY total DESC NULLS LAST, name, club)
+""",
+        """
+entries AS (
+  SELECT ent_id, gw, name, club, mult, points, value, NULL AS cost FROM player_info
+  UNION ALL
+  SELECT id, gw, name, club, NULL, NULL, NULL, cost FROM transfer_history JOIN managers USING (id))""",
+    )
 
-_STANDINGS_OUT = """CAST(total AS BIGINT) AS total, CAST(nxt AS BIGINT) AS next, CAST(ldr AS BIGINT) AS leader,
-       CAST(transfers AS BIGINT) AS transfers, CAST(captain AS BIGINT) AS captain,
-       CAST(bench AS BIGINT) AS bench, CAST(value AS DOUBLE) AS value"""
 
-GAMEWEEK_STANDINGS_SQL = _with(
-    f"SELECT name, club, CAST({_GW} AS INTEGER) AS gw, {_STANDINGS_OUT} FROM ranked",
-    _standings_sql(f"i.gw = {_GW}", f"t.gw = {_GW}", "TRUE", ["name", "club"]),
-)
-SEASON_STANDINGS_SQL = _with(
-    f"SELECT name, club, {_STANDINGS_OUT} FROM ranked",
-    _standings_sql("TRUE", "TRUE", f"gw = {_GW}", ["name", "club"]),
-)
-STANDINGS_ALL_GAMEWEEKS_SQL = _with(
-    f"SELECT name, club, gw, {_STANDINGS_OUT} FROM ranked",
-    _standings_sql("TRUE", "TRUE", "TRUE", ["gw", "name", "club"]),
-)
-SEASON_STANDINGS_BY_LEAGUE_SQL = _with(
-    f"SELECT league_id, name, club, {_STANDINGS_OUT} FROM ranked",
-    _standings_sql(
-        "TRUE", "TRUE", f"gw = {_GW}", ["league_id", "name", "club"],
-        "ms.league_id|JOIN memberships ms ON ms.ent_id = i.ent_id",
-    ),
-)
-GAMEWEEK_STANDINGS_BY_LEAGUE_SQL = _with(
-    f"SELECT league_id, name, club, CAST({_GW} AS INTEGER) AS gw, {_STANDINGS_OUT} FROM ranked",
-    _standings_sql(
-        f"i.gw = {_GW}", f"t.gw = {_GW}", "TRUE", ["league_id", "name", "club"],
-        "ms.league_id|JOIN memberships ms ON ms.ent_id = i.ent_id",
-    ),
-)
-SEASON_TO_DATE_STANDINGS_SQL = _with(
-    f"SELECT CAST(upto AS INTEGER) AS gw, name, club, {_STANDINGS_OUT} FROM ranked",
-    _standings_sql(
-        "i.gw <= g.upto", "t.gw <= g.upto", "gw = upto", ["upto", "name", "club"],
-        "g.upto|JOIN (SELECT gw AS upto FROM player_info UNION SELECT gw FROM transfer_history) g ON TRUE",
-    ),
-)
+_GW_OUT = f"CAST({_GW} AS INTEGER) AS gw, "
+GAMEWEEK_STANDINGS_SQL = _table_sql(where=f"gw = {_GW}", third=_GW_OUT)
+SEASON_STANDINGS_SQL = _table_sql(value_when=f"gw = {_GW}")
+STANDINGS_ALL_GAMEWEEKS_SQL = _table_sql("gw", third="gw, ")
+SEASON_STANDINGS_BY_LEAGUE_SQL = _table_sql("league_id", value_when=f"gw = {_GW}", tables="JOIN memberships USING (ent_id)", first="league_id, ")
+GAMEWEEK_STANDINGS_BY_LEAGUE_SQL = _table_sql("league_id", f"gw = {_GW}", tables="JOIN memberships USING (ent_id)", first="league_id, ", third=_GW_OUT)
+SEASON_TO_DATE_STANDINGS_SQL = _table_sql("upto", value_when="gw = upto", tables="JOIN (SELECT DISTINCT gw AS upto FROM entries) ON gw <= upto", first="upto, ")
 
 MANAGER_GAMEWEEK_HISTORY_SQL = _with(
     """

@@ -50,6 +50,8 @@ def _writer(df: DataFrame, mode: str, header: bool):
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minileague import schemas
-from minileague.operators.validation import KeyViolationError, first_violations, key_violations
+from minileague.operators.validation import KeyViolationError, key_violations
 
 
 class TableStore:
@@ -66,7 +66,7 @@ class TableStore:
         appearance), so stored rows and first appearances both win.
         """
         keys = list(keys or schemas.KEYS[name])
-        _require_unique(df, keys, name)
+        self._require_unique(df, keys, name)
         new = df
         if self.exists(name):
             new = df.join(self.read(name).select(*keys), keys, "left_anti")
@@ -96,7 +96,7 @@ class TableStore:
         already reject repeated keys.
         """
         if not validated:
-            _require_unique(df, schemas.KEYS[name], name)
+            self._require_unique(df, schemas.KEYS[name], name)
         columns = schemas.TABLES[name].fieldNames()
         self.replace_partitions(df.select(*columns), name, "gw", gameweeks)
 
@@ -114,6 +114,8 @@ class TableStore:
         (
             df.where(F.col(column).isNotNull())
             .select(*data, column)
+            # Files follow the size of a partition's data, not the number of tasks.
+            .hint("rebalance", F.col(column))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(column)
@@ -149,13 +151,14 @@ class TableStore:
             F.lit(name).alias("table_name"), "row_count"
         )
 
-
-def _require_unique(df: DataFrame, keys: Sequence[str], name: str) -> None:
-    if not keys:
-        return
-    bad = first_violations(key_violations(df, keys))
-    if bad:
-        raise KeyViolationError(
-            f"{name}: {len(bad)}+ keys occur more than once, nothing written: "
-            + ", ".join(str(r.asDict()) for r in bad)
-        )
+    def keep_rejected_keys(self, violations: DataFrame, label: str) -> tuple[int, str]:
+        """Write every repeated key of a rejected load; returns how many and where they are."""
+        path = self.path(f"rejected_keys/{label}")
+        violations.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(violations.schema).parquet(path).count(), path
+
+    def _require_unique(self, df: DataFrame, keys: Sequence[str], name: str) -> None:
+        violations = key_violations(df, keys) if keys else None
+        if violations is not None and not violations.isEmpty():
+            n, path = self.keep_rejected_keys(violations, name)
+            raise KeyViolationError(f"{name}: {n} keys occur more than once, nothing written; they are listed in {path}")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from minileague import schemas
 from minileague.functions import metric
+from minileague.sources.bodies import parsed_body
 
 
 def parse_bootstrap(snapshots: DataFrame) -> DataFrame:
@@ -22,12 +23,8 @@ def parse_bootstrap(snapshots: DataFrame) -> DataFrame:
     """
     if "doc" in snapshots.columns:
         return snapshots
-    return snapshots.where(F.try_parse_json("body").isNotNull()).select(
-        "snapshot_id",
-        "gw",
-        "fetched_at",
-        F.from_json("body", schemas.BOOTSTRAP_BODY, schemas.JSON_OPTIONS).alias("doc"),
-    )
+    parsed = snapshots.select("snapshot_id", "gw", "fetched_at", parsed_body(schemas.BOOTSTRAP_BODY).alias("doc"))
+    return parsed.where(F.col("doc").isNotNull())
 
 
 def _first_named(snapshots: DataFrame, array: str, name_field: str) -> DataFrame:

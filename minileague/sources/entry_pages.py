@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minileague import schemas
+from minileague.sources.bodies import parsed_body
 
 
 def parse_entry_pages(pages: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def parse_entry_pages(pages: DataFrame) -> DataFrame:
         "gw",
         "fetched_at",
         "status",
-        F.from_json("body", schemas.ENTRY_BODY, schemas.JSON_OPTIONS).alias("doc"),
+        parsed_body(schemas.ENTRY_BODY).alias("doc"),
     )
 
 
@@ -35,6 +36,14 @@ def usable() -> Column:
     return (F.col("status") == 200) & F.col("doc.picks").isNotNull()
 
 
+def _latest_usable(pages: DataFrame, columns: list[Column]) -> DataFrame:
+    """Of each (ent_id, gw), these columns of the usable fetch that counts."""
+    order = F.struct("fetched_at", "fetch_id")
+    winner = F.struct("fetch_id", "fetched_at", *columns)
+    usable_pages = parse_entry_pages(pages).where(usable())
+    return usable_pages.groupBy("ent_id", "gw").agg(F.max_by(winner, order).alias("w")).select("ent_id", "gw", "w.*")
+
+
 def chosen_pages(pages: DataFrame) -> DataFrame:
     """The counting page per (ent_id, gw) with its parsed content.
 
@@ -42,26 +51,16 @@ def chosen_pages(pages: DataFrame) -> DataFrame:
     Exact duplicate rows share fetch_id and content, so they cannot change
     the winner.
     """
-    order = F.struct("fetched_at", "fetch_id")
-    winner = F.struct(
-        "fetch_id",
-        "fetched_at",
+    return _latest_usable(pages, [
         F.col("doc.active_chip").alias("active_chip"),
         F.col("doc.entry_history.event_transfers_cost").alias("cost"),
         F.col("doc.picks").alias("picks"),
-    )
-    return (
-        parse_entry_pages(pages)
-        .where(usable())
-        .groupBy("ent_id", "gw")
-        .agg(F.max_by(winner, order).alias("w"))
-        .select("ent_id", "gw", "w.*")
-    )
+    ])
 
 
 def select_entry_fetches(pages: DataFrame) -> DataFrame:
     """Which landed fetch counts for each (ent_id, gw)."""
-    return chosen_pages(pages).select("ent_id", "gw", "fetch_id", "fetched_at")
+    return _latest_usable(pages, [])
 
 
 def read_raw_picks(chosen: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minileague import schemas
+from minileague.sources.bodies import parsed_body
 
 
 def read_fixtures(feeds: DataFrame) -> DataFrame:
@@ -17,9 +18,8 @@ def read_fixtures(feeds: DataFrame) -> DataFrame:
     parsed = feeds.select(
         "feed_id",
         "fetched_at",
-        F.from_json("body", schemas.FIXTURE_BODY).alias("fixtures"),
-        F.ltrim("body").startswith("[").alias("is_array"),
-    ).where(F.col("is_array") & F.col("fixtures").isNotNull())
+        parsed_body(schemas.FIXTURE_BODY).alias("fixtures"),
+    ).where(F.col("fixtures").isNotNull())
     latest = parsed.agg(
         F.max_by(F.col("fixtures"), F.struct("fetched_at", "feed_id")).alias("fixtures")
     )

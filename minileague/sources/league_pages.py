@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from minileague import schemas
 from minileague.functions import full_name
+from minileague.sources.bodies import parsed_body
 
 
 def parse_league_pages(pages: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def parse_league_pages(pages: DataFrame) -> DataFrame:
         "league_id",
         "page",
         "fetched_at",
-        F.from_json("body", schemas.LEAGUE_BODY, schemas.JSON_OPTIONS).alias("doc"),
+        parsed_body(schemas.LEAGUE_BODY).alias("doc"),
     )
 
 

@@ -42,12 +42,9 @@ def refresh_attributes(store: TableStore) -> None:
     league = League(
         None, None, store.read("landed_bootstrap_snapshots"), store.read("landed_fixture_feeds")
     )
-    try:
-        before = [r["gw"] for r in store.read("attributes").select("gw").distinct().collect()]
-        store.replace_gameweeks(league.attributes, "attributes", before)
-        store.replace_table(league.players, "players")
-    finally:
-        league.unpersist()
+    before = [r["gw"] for r in store.read("attributes").select("gw").distinct().collect()]
+    store.replace_gameweeks(league.attributes, "attributes", before)
+    store.replace_table(league.players, "players")
 
 
 def stream_build_attributes(
@@ -69,10 +66,10 @@ def stream_build_attributes(
         feeds = batch.where(F.col("kind") == "fixtures").select(
             F.col("id").alias("feed_id"), "fetched_at", "body"
         ).dropDuplicates(["feed_id"])
-        added = s.insert_if_absent(boot, "landed_bootstrap_snapshots")
-        added += s.insert_if_absent(feeds, "landed_fixture_feeds")
-        if added or batch_id == 0:
-            refresh_attributes(s)
+        s.insert_if_absent(boot, "landed_bootstrap_snapshots")
+        s.insert_if_absent(feeds, "landed_fixture_feeds")
+        # Also when nothing was added: a run may have stopped between storing a download and this step.
+        refresh_attributes(s)
 
     run_to_end(stream, process, checkpoint or f"{s.root}/_checkpoints/attributes")
     return s.read("attributes")

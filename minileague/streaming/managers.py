@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minileague import sources
-from minileague.runtime import ensure_checkpoint_dir, new_store_root
+from minileague.runtime import ensure_checkpoint_dir, materialize, new_store_root
 from minileague.sinks import TableStore
-from minileague.streaming.state import merge_state, run_to_end, with_bucket
+from minileague.streaming.state import merge_state, read_state, run_to_end, with_bucket
 
 
 def _earliest(df: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def _earliest(df: DataFrame) -> DataFrame:
 
 
 def merge_managers(store: TableStore, league_pages: DataFrame) -> list[int]:
-    """Merge one batch of member pages into ``managers``; returns the touched buckets.
+    """Merge one batch of member pages into the managers' state; returns the touched buckets.
 
     Unparsable pages go to ``league_page_quarantine`` once each.
     """
@@ -28,7 +28,15 @@ def merge_managers(store: TableStore, league_pages: DataFrame) -> list[int]:
         sources.quarantine_league_pages(league_pages), "league_page_quarantine"
     )
     firsts = with_bucket(sources.league_pages.first_appearances(league_pages), "id")
-    return merge_state(store, "managers", firsts, _earliest)
+    return merge_state(store, "manager_state", firsts, _earliest)
+
+
+def publish_managers(store: TableStore) -> None:
+    """Write the state to the managers table; managers that were stored before and not streamed stay."""
+    state = read_state(store, "manager_state")
+    if state is not None:
+        stored = store.read("managers").join(state.select("id"), "id", "left_anti")
+        store.replace_table(materialize(state.select("id", "club", "name").unionByName(stored)), "managers")
 
 
 def stream_load_managers(
@@ -45,6 +53,7 @@ def stream_load_managers(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         merge_managers(s, batch)
+        publish_managers(s)
 
     run_to_end(pages, process, checkpoint or f"{s.root}/_checkpoints/managers")
     return s.read("managers")

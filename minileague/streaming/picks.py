@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minileague import sources
-from minileague.operators.broadcast import broadcast_if_small
 from minileague.operators.validation import drop_gameweeks, key_violations, rejected_gameweeks
 from minileague.plans import standings
 from minileague.plans.league import League, manager_gameweeks, pick_candidates
@@ -88,7 +87,7 @@ def refresh_buckets(store: TableStore, buckets: list[int]) -> list[int]:
     if not buckets:
         return []
     chosen = read_state(store, "chosen_pages", buckets)
-    managers = read_state(store, "managers", buckets)
+    managers = read_state(store, "manager_state", buckets)
     if chosen is None or managers is None:
         return []
     previous = read_state(store, "registered_pages", buckets)
@@ -129,11 +128,18 @@ def published_entry_history(store: TableStore) -> DataFrame:
     return pages.select("gw", "ent_id", "cost", "active_chip")
 
 
+def publish_gameweeks(store: TableStore, gameweeks: list[int]) -> None:
+    """Write the current picks and entry history of ``gameweeks`` to the stored tables."""
+    current = F.col("gw").isin(gameweeks)
+    store.replace_gameweeks(published_picks(store).where(current), "picks", gameweeks, validated=True)
+    store.replace_gameweeks(published_entry_history(store).where(current), "entry_history", gameweeks, validated=True)
+
+
 class _StoredTables:
     """Stored state shaped like the inputs of the standings plans."""
 
     def __init__(self, store: TableStore) -> None:
-        players = broadcast_if_small(store.read("players"))
+        players = F.broadcast(store.read("players"))
         enriched = published_picks(store, wide=True).join(
             players.withColumnRenamed("id", "el_id"), "el_id", "inner"
         )
@@ -143,11 +149,8 @@ class _StoredTables:
 def _prepare(spark: SparkSession, landing: str, s: TableStore) -> None:
     """Build attributes and players once, before squad pages stream in."""
     league = League.from_folder(spark, landing)
-    try:
-        s.replace_gameweeks(league.attributes, "attributes")
-        s.replace_table(league.players, "players")
-    finally:
-        league.unpersist()
+    s.replace_gameweeks(league.attributes, "attributes")
+    s.replace_table(league.players, "players")
 
 
 def _run(
@@ -179,6 +182,8 @@ def _run(
             if with_standings and changed:
                 table = standings.standings_all_gameweeks(_StoredTables(s), changed)
                 s.replace_gameweeks(table, "stat", changed)
+            if changed:
+                publish_gameweeks(s, changed)
         finally:
             batch.unpersist()
 
@@ -197,7 +202,7 @@ def stream_load_picks(
 ) -> DataFrame:
     """Stream squad and member pages into scored picks until caught up; returns the picks."""
     s = _run(spark, landing, store, checkpoint, max_files_per_trigger, False, prepare)
-    return published_picks(s)
+    return s.read("picks")
 
 
 def stream_standings_all_gameweeks(

@@ -41,9 +41,12 @@ def formatted(df) -> str:
 
 
 def test_squad_pages_are_scanned_once(league):
-    text = formatted(league.player_info)
+    """Choosing pages reads them once; reports then start from the stored choice."""
+    text = formatted(league.chosen_pages)
     scans = set(re.findall(r"\((\d+)\) Scan parquet[^\n]*\n(?:[^\n]*\n){0,3}?Location: [^\n]*entry_pages", text))
     assert len(scans) == 1
+    assert text.count("from_json") <= 2  # named in the operator's arguments and in its summary
+    assert "entry_pages" not in formatted(league.player_info)
 
 
 def test_scan_prunes_columns(league):
