@@ -21,9 +21,9 @@ from minileague.operators.fixtures import fixture_counts_by_team as _fixture_cou
 from minileague.operators.fixtures import fixture_sides as _fixture_sides
 from minileague.operators.ranking import table_order
 from minileague.operators.validation import KeyViolationError
-from minileague.plans import reports, standings, worklist
+from minileague.plans import activity, reports, standings, worklist
 from minileague.plans.league import League
-from minileague.runtime import new_store_root
+from minileague.runtime import materialize, new_store_root
 from minileague.sinks import TableStore, append_csv, write_csv
 from minileague.sources.bodies import parsed_body
 from minileague.streaming import (
@@ -368,6 +368,32 @@ def captain_summary_all_gameweeks(spark: SparkSession, landing: str) -> DataFram
     return reports.captain_summary(_league(spark, landing), None)
 
 
+# ---- activity ------------------------------------------------------------------
+
+
+def transfer_activity(spark: SparkSession, landing: str) -> DataFrame:
+    """Transfers made and points paid for them per manager and gameweek."""
+    return activity.transfer_activity(_league(spark, landing))
+
+
+def chip_usage(spark: SparkSession, landing: str) -> DataFrame:
+    """Chips played, with the points they added."""
+    return activity.chip_usage(_league(spark, landing))
+
+
+def automatic_sub_points(spark: SparkSession, landing: str) -> DataFrame:
+    """Points gained by automatic substitutions per manager and gameweek."""
+    return activity.automatic_sub_points(_league(spark, landing))
+
+
+def reset_standings_history(spark: SparkSession, store: str) -> DataFrame:
+    """Empty the stored standings history; returns the rows removed per gameweek."""
+    s = TableStore(spark, store)
+    removed = materialize(s.read("stat").groupBy("gw").agg(F.count(F.lit(1)).alias("removed")))
+    s.reset_table("stat")
+    return removed
+
+
 # ---- breakdowns ----------------------------------------------------------------
 
 

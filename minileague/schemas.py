@@ -18,11 +18,13 @@ def _struct(*fields):
 
 
 # Squad page of one manager for one gameweek.
-PICK = _struct(("element", T.LongType()), ("multiplier", T.IntegerType()))
+PICK = _struct(("element", T.LongType()), ("position", T.IntegerType()), ("multiplier", T.IntegerType()))
+SUBSTITUTION = _struct(("element_in", T.LongType()), ("element_out", T.LongType()))
 ENTRY_BODY = _struct(
     ("active_chip", T.StringType()),
-    ("entry_history", _struct(("event_transfers_cost", T.IntegerType()))),
+    ("entry_history", _struct(("event_transfers", T.IntegerType()), ("event_transfers_cost", T.IntegerType()))),
     ("picks", T.ArrayType(PICK)),
+    ("automatic_subs", T.ArrayType(SUBSTITUTION)),
     (CORRUPT, T.StringType()),
 )
 

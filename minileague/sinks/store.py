@@ -135,7 +135,7 @@ class TableStore:
     def reset_table(self, name: str) -> None:
         """Empty a table, keeping its schema."""
         empty = self.spark.createDataFrame([], schemas.TABLES[name])
-        writer = empty.write.mode("overwrite")
+        writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if name in schemas.GAMEWEEK_TABLES:
             writer = writer.partitionBy("gw")
         writer.parquet(self.path(name))

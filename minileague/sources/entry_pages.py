@@ -47,7 +47,8 @@ def _latest_usable(pages: DataFrame, columns: list[Column]) -> DataFrame:
 def chosen_pages(pages: DataFrame) -> DataFrame:
     """The counting page per (ent_id, gw) with its parsed content.
 
-    Columns: ent_id, gw, fetch_id, fetched_at, active_chip, cost, picks.
+    Columns: ent_id, gw, fetch_id, fetched_at, active_chip, cost, picks,
+    transfers, substitutions.
     Exact duplicate rows share fetch_id and content, so they cannot change
     the winner.
     """
@@ -55,6 +56,8 @@ def chosen_pages(pages: DataFrame) -> DataFrame:
         F.col("doc.active_chip").alias("active_chip"),
         F.col("doc.entry_history.event_transfers_cost").alias("cost"),
         F.col("doc.picks").alias("picks"),
+        F.col("doc.entry_history.event_transfers").alias("transfers"),
+        F.col("doc.automatic_subs").alias("substitutions"),
     ])
 
 

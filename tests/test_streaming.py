@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from minileague import jobs, schemas, sources
+from minileague.sinks import TableStore
 from tests.conftest import assert_same_rows, data_dir
 
 
@@ -69,3 +70,6 @@ def test_stream_restarts_to_batch_result(spark, scratch, stream, batch, tables):
     expected = getattr(jobs, batch)(spark, source)
     cols = expected.columns
     assert_same_rows(result.select(*cols).collect(), expected.collect(), cols)
+    if stream == "stream_load_picks":
+        history = TableStore(spark, store).read("entry_history")
+        assert_same_rows(history.collect(), jobs.load_entry_history(spark, source).collect())
