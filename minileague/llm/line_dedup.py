@@ -160,10 +160,14 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
         .select(F.col("found").alias("a"), F.col("id").alias("b"))
         .distinct()
     )
-    # Most lines are in no pair. At most BUCKETS numbers are broadcast to leave them out of the joins.
+    # Most lines are in no pair. At most BUCKETS numbers are broadcast to leave them out before anything is shuffled.
     bucket = F.col("id").bitwiseAND(F.lit(BUCKETS - 1))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(bucket.alias("bucket")).distinct()
-    texts = distinct.select("id", "line", bucket.alias("bucket")).join(F.broadcast(wanted), "bucket", "left_semi").select("id", "line")
+    texts = (
+        lines.select(F.xxhash64("line").alias("id"), "line").withColumn("bucket", bucket)
+        .join(F.broadcast(wanted), "bucket", "left_semi")
+        .select("id", "line").distinct()
+    )
     return (
         pairs.join(texts.toDF("a", "left"), "a")
         .join(texts.toDF("b", "right"), "b")
