@@ -15,6 +15,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -28,8 +29,8 @@ from minileague.runtime import materialize
 MAX_TOKENS = 2048
 END_ID = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose ids a worker remembers before it starts afresh.
-_MEMORY = 400_000
+#: Words whose ids a worker remembers; it holds at most twice as many.
+MEMORY = 400_000
 
 
 def default_tokenizer() -> str:
@@ -40,25 +41,38 @@ class WordEncoder:
     """Token ids of texts, for tokenizers that never join words across white space.
 
     Ids come as little-endian unsigned 32-bit integers. Words repeat, so their
-    ids are remembered instead of encoding whole texts.
+    ids are remembered instead of encoding whole texts. When the memory is
+    full, words not met since it was last full are forgotten.
     """
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, memory: int = MEMORY):
+        self.tokenizer, self.memory = Tokenizer.from_str(definition), memory
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         words = (text or "").encode("utf-8", "replace").split()
-        new = list({w for w in words if w not in self.known})
-        if new:
-            if len(self.known) > _MEMORY:
-                self.known, new = {}, list(set(words))
-            for at in range(0, len(new), 10_000):
-                part = new[at : at + 10_000]
-                encoded = self.tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
+        missing = {w for w in words if w not in self.known}
+        if missing:
+            if len(self.known) > self.memory:
+                self.known, self.older, missing = {}, self.known, set(words)
+            self._learn(missing)
         return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: set[bytes]) -> None:
+        self.known.update((w, self.older[w]) for w in words if w in self.older)
+        new = [w for w in words if w not in self.older]
+        for at in range(0, len(new), 10_000):
+            part = new[at : at + 10_000]
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> WordEncoder:
+    """The encoder that all tasks of a Python worker share, with the words it remembers."""
+    return WordEncoder(definition)
+
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = MAX_TOKENS) -> DataFrame:
     """Documents as token ids with an end mark, cut only where they exceed a sequence.
@@ -71,7 +85,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = MAX_TOKE
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, ranks = WordEncoder(definition.value), np.zeros(max_tokens + 1, np.int64)
+        encoder, ranks = worker_encoder(definition.value), np.zeros(max_tokens + 1, np.int64)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
