@@ -23,6 +23,8 @@ MAX_REPEATED_PERCENT = 20
 #: A host is rejected if its shrunk failure rate is above this.
 MAX_HOST_FAILURE_RATE = 0.9
 WINDOW = 5
+#: Parts that the documents of each host are dealt into when they meet its record; one host may hold much of the corpus.
+HOST_PARTS = 32
 _SYMBOLS = re.compile(r"[#*$%&|<>]")
 _BLANKS = str.maketrans("", "", " \t\n\x0b\x0c\r")
 
@@ -104,7 +106,9 @@ def judge_documents(docs: DataFrame, max_host_failure_rate: float = MAX_HOST_FAI
     """
     measured = materialize(measure_documents(docs).withColumn("base_failed", fails_rules()))
     hosts = host_failure_rates(measured).select("host", F.col("failure_rate").alias("host_failure_rate"))
-    return measured.join(hosts, "host").select(
+    hosts = hosts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    dealt = measured.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(HOST_PARTS)).cast("int"))
+    return dealt.join(hosts, ["host", "part"]).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("host_failure_rate") <= max_host_failure_rate)).alias("kept"),
         "host", "host_failure_rate",
