@@ -122,28 +122,53 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
         )
         a, b = F.split(part["left"], ""), F.split(part["right"], "")
         columns = _let(a, lambda a: F.transform(b, lambda char, at: matches(a, char, at)))
-        return F.when(part["right"] == "", True).otherwise(F.aggregate(columns, start, advance, lambda end: end["edits"] <= max_edits))
+        close = F.aggregate(columns, start, advance, lambda end: end["edits"] <= max_edits)
+        return F.when(part["right"] == "", True).when(~pieces_agree(part["left"], part["right"], max_edits), False).otherwise(close)
 
     return _let(differing_part(left, right), distance)
 
 
+def pieces_agree(left: Column, right: Column, max_edits: int, size: int = 4) -> Column:
+    """Whether all but ``max_edits`` short pieces of ``left`` occur in ``right`` near their own place.
+
+    An edit spoils at most one piece and moves the others by one character, so
+    this holds for every pair within ``max_edits``. A longer insertion moves
+    all that follows too far, which rules the pair out at little cost.
+    """
+
+    def gone(i: Column) -> Column:
+        near = F.substring(right, F.greatest(F.lit(1), i * size + (1 - max_edits)), F.lit(size + 2 * max_edits))
+        return ~F.contains(near, F.substring(left, i * size + 1, F.lit(size)))
+
+    last = F.greatest(F.lit(1), (F.char_length(left) / size).cast("int")) - 1
+    return F.size(F.filter(F.sequence(F.lit(0), last), gone)) <= max_edits
+
+
 def differing_part(left: Column, right: Column, blocks: int = 24) -> Column:
     """Both lines without the blocks of characters that they begin or end with alike, which leaves their distance as it is."""
-    size = F.greatest(F.lit(8), (F.char_length(left) / blocks).cast("int"))
+    n = F.char_length(left)
+    size = F.greatest(F.lit(8), (n / blocks).cast("int"))
+    values = {"left": left, "right": right, "left_back": F.reverse(left), "right_back": F.reverse(right), "n": n, "size": size}
 
-    def alike(a: Column, b: Column) -> Column:
+    def alike(a: Column, b: Column, size: Column, whole: Column) -> Column:
         def differs(k: Column) -> Column:
-            return F.substring(a, k * size + 1, size) != F.substring(b, k * size + 1, size)
+            return (k == whole) | (F.substring(a, k * size + 1, size) != F.substring(b, k * size + 1, size))
 
-        whole = F.floor(F.char_length(left) / size).cast("int")
-        first = F.array_position(F.transform(F.sequence(F.lit(0), whole), lambda k: differs(k) | (k == whole)), True)
+        first = F.array_position(F.transform(F.sequence(F.lit(0), whole), differs), True)
         return (first - 1).cast("int") * size
 
-    start = alike(left, right)
-    end = F.least(alike(F.reverse(left), F.reverse(right)), F.char_length(left) - start)
-    return _let(F.struct(start.alias("start"), end.alias("end")), lambda cut: F.struct(*[
-        F.substring(x, cut["start"] + 1, F.char_length(x) - cut["start"] - cut["end"]).alias(n) for x, n in ((left, "left"), (right, "right"))
-    ]))
+    def cut(x: Column) -> Column:
+        whole = F.floor(x["n"] / x["size"]).cast("int")
+        start = alike(x["left"], x["right"], x["size"], whole)
+        end = alike(x["left_back"], x["right_back"], x["size"], whole)
+
+        def middle(at: Column) -> Column:
+            outside = at["start"] + F.least(at["end"], x["n"] - at["start"])
+            return F.struct(*[F.substring(x[side], at["start"] + 1, F.char_length(x[side]) - outside).alias(side) for side in ("left", "right")])
+
+        return _let(F.struct(start.alias("start"), end.alias("end")), middle)
+
+    return _let(F.struct(*[value.alias(name) for name, value in values.items()]), cut)
 
 
 def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -114,3 +115,13 @@ def test_packing_is_a_round_trip_without_holes(spark):
         assert all(a + n == b for (a, n), (b, _) in zip(places, places[1:]))
     assert len(sequences) <= 1.02 * sum(r.length for r in got) / 64 + 1
     assert packing.pack_documents(docs.where(F.lit(False)), max_tokens=64).count() == 0
+
+
+def test_encoder_forgets_words_without_changing_ids():
+    rng = random.Random(4)
+    definition = Path(packing.default_tokenizer()).read_text(encoding="utf-8")
+    encoder, tokenizer = packing.WordEncoder(definition, memory=20), Tokenizer.from_str(definition)
+    for _ in range(60):
+        text = " ".join(f"word{rng.randrange(50)}" for _ in range(rng.randrange(12)))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encoder.known) <= 32 and encoder.older
