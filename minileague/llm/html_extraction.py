@@ -6,6 +6,8 @@ texts differ from page to page and low if the same texts return, which is
 measured by their entropy over pages, and it falls with the share of text that
 is links. Branches of low importance are removed from each page, as are
 elements that say themselves that they are no content, such as menus and forms.
+Only whole names count for that: a class such as ``no-sidebar`` or
+``elementor-widget`` often holds the article itself.
 """
 
 from __future__ import annotations
@@ -28,17 +30,18 @@ _TAG = re.compile(
     re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title noscript iframe xmp template svg".split())
-#: Elements that are no part of an article, and words in classes, ids and roles that say the same.
+#: Elements that are no part of an article, and whole classes, ids and roles that say the same.
 NO_CONTENT = set("head nav footer aside form button select dialog menu".split())
-NO_CONTENT_WORDS = set(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer form "
-    "masthead menu menubar modal nav navbar navigation newsletter notice notices popup promo promoted related search share sharing sidebar "
-    "social sponsor sponsored subscribe toolbar widget".split()
+NO_CONTENT_NAMES = set(
+    "ad ads advert adverts advertisement advertisements top-ad bottom-ad side-ad banner-ad text-ad ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper "
+    "adsbygoogle breadcrumb breadcrumbs comments comments-area comment-list comment-form disqus-thread contentinfo footer site-footer page-footer masthead "
+    "cookie-banner cookie-bar cookie-consent cookie-notice menubar nav navbar navigation main-menu main-nav newsletter-signup related-posts "
+    "share-buttons social-links sidebar toolbar".split()
 )
+SITE_HEADERS = {"header", "site-header", "page-header"}
 #: Elements that an opening tag of the same group ends.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _LISTS = set("ul ol dl table select".split())
@@ -97,11 +100,11 @@ def page_blocks(source: str | None) -> Iterator[tuple[str, str, int]]:
             elif name not in VOID:
                 leave(_SIBLINGS.get(name, {"p"}), _LISTS)
                 named = " ".join("".join(m) for m in _NAMES.findall(tag["attributes"] or ""))
-                words = {w.lower() for w in _PARTS.findall(named)}
+                names = set(named.lower().replace("_", "-").split())
                 inside = [element for element, _, _ in stack]
-                site_header = (name == "header" or "header" in words) and not {"article", "main"}.intersection(inside)
+                site_header = (name == "header" or not names.isdisjoint(SITE_HEADERS)) and not {"article", "main"}.intersection(inside)
                 content = (not stack or stack[-1][2]) and name not in NO_CONTENT and not site_header
-                content = content and (name in ("html", "body", "main") or words.isdisjoint(NO_CONTENT_WORDS))
+                content = content and (name in ("html", "body", "main") or names.isdisjoint(NO_CONTENT_NAMES))
                 label = ".".join([name, *sorted(re.sub(r"\d+", "0", named).split())])
                 stack.append((name, f"{stack[-1][1]}/{label}" if stack else label, content))
     yield from block()

@@ -133,6 +133,15 @@ def test_pages_keep_only_their_article(spark):
     assert all(r.n_chars == len(r.text) for r in got.values()) and len(got) == len(rows)
 
 
+def test_wrappers_named_after_what_they_lack_keep_their_article(spark):
+    wrappers = ["no-sidebar", "has-sidebar", "elementor-widget elementor-widget-text-editor", "has-header", "page with-comments", "no_ads"]
+    rows = [(i, f"https://w{i}.example/", f'<div class="{w}"><p>Article {i}</p><div class="Sidebar">aside</div></div>') for i, w in enumerate(wrappers)]
+    # The style tree still removes what such an element repeats on every page.
+    rows += [(100 + i, "https://many.example/", f'<div class="search-widget">Find it</div><div class="text-widget">Article {i}</div>') for i in range(20)]
+    got = {r.page_id: r.text for r in html_extraction.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: f"Article {i % 100}" for i in got} and len(got) == len(rows)
+
+
 def test_columns_survive_filters(spark):
     docs = spark.createDataFrame([(1, "a b", "s", 3, "odd")], "doc_id bigint, text string, source string, n_chars bigint, `kept.x` string")
     assert quality_rules.drop_low_quality(docs).columns == docs.columns
