@@ -118,21 +118,27 @@ def style_tree(pages: DataFrame) -> DataFrame:
     """``host, node, n_pages, importance`` for every node of every host's merged tree.
 
     A text found on ``k`` of a node's ``n`` pages has an entropy of
-    ``log k / log n`` over pages: 0 if unique to one, 1 if on all.
+    ``log k / log n`` over pages: 0 if unique to one, 1 if on all. Pages of a
+    host with the same blocks count as one, so that an article is not taken
+    for boilerplate because its page was stored many times.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for host, source in zip(batch["host"], batch["html"]):
-                nodes: dict[int, dict[int, tuple[str, int, int]]] = {}
+                nodes: dict[str, dict[int, tuple[int, int]]] = {}
+                content = xxhash.xxh64()
                 for node, text, links in page_blocks(source):
                     nodes.setdefault(node, {})[xxhash.xxh64_intdigest(text) - (1 << 63)] = (len(text), links)
+                    content.update(f"{node}\0{text}\0{links}\0".encode("utf-8", "replace"))
+                same = content.intdigest() - (1 << 63)
                 for node, texts in nodes.items():
-                    rows += [(host, node, key, size, links, int(i == 0)) for i, (key, (size, links)) in enumerate(texts.items())]
-            yield pd.DataFrame(rows, columns=["host", "node", "text", "chars", "linked", "page"])
+                    rows += [(host, same, node, key, size, links, int(i == 0)) for i, (key, (size, links)) in enumerate(texts.items())]
+            yield pd.DataFrame(rows, columns=["host", "content", "node", "text", "chars", "linked", "page"])
 
-    texts = pages.select(_host().alias("host"), "html").mapInPandas(run, "host string, node string, text bigint, chars bigint, linked bigint, page bigint")
+    schema = "host string, content bigint, node string, text bigint, chars bigint, linked bigint, page bigint"
+    texts = pages.select(_host().alias("host"), "html").mapInPandas(run, schema).distinct()
     texts = texts.groupBy("host", "node", "text").agg(F.count("*").alias("k"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked"), F.sum("page").alias("pages"))
     log_k = F.sum(F.col("chars") * F.log("k")) / F.sum("chars")
     nodes = texts.groupBy("host", "node").agg(log_k.alias("log_k"), (F.sum("linked") / F.sum("chars")).alias("links"), F.sum("pages").alias("n_pages"))

@@ -142,6 +142,15 @@ def test_wrappers_named_after_what_they_lack_keep_their_article(spark):
     assert got == {i: f"Article {i % 100}" for i in got} and len(got) == len(rows)
 
 
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    page = '<div class="top">Same on all</div><p>Article {0}</p>'
+    rows = [(i, "https://copies.example/", page.format("x")) for i in range(40)]
+    rows += [(100 + i, "https://mixed.example/", page.format(max(0, i - 180))) for i in range(200)]
+    got = {r.page_id: r.text for r in html_extraction.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert {got[i] for i in range(40)} == {"Same on all\nArticle x"}
+    assert all(got[100 + i] == f"Article {max(0, i - 180)}" for i in range(200)) and len(got) == len(rows)
+
+
 def test_columns_survive_filters(spark):
     docs = spark.createDataFrame([(1, "a b", "s", 3, "odd")], "doc_id bigint, text string, source string, n_chars bigint, `kept.x` string")
     assert quality_rules.drop_low_quality(docs).columns == docs.columns
