@@ -6,9 +6,10 @@ kept context has a distribution of next characters, smoothed with that of its
 longest kept ending. A text is scored word by word: the tree spells the word,
 and the corpus-wide frequency of the word counts as a second opinion.
 
-Word frequencies grow with the corpus and are never gathered in one place:
-documents are dealt into blocks, and each block is sent the frequencies of its
-own words.
+The tree and the word frequencies grow with the corpus and are never gathered
+in one place. Contexts with the same last two bytes form a branch, which is
+grown apart from the others. Documents are dealt into blocks; each block asks
+for the characters and words it contains and is sent their chances.
 """
 
 from __future__ import annotations
@@ -25,20 +26,20 @@ from pyspark.sql import functions as F
 
 from minileague.runtime import materialize
 
-#: Longest context, in bytes.
-DEPTH = 5
-#: A context needs this share of all characters of the corpus; that bounds the tree at any corpus size.
-MIN_SHARE = 4e-6
+#: Longest context, in bytes; with the next character it fits a 64-bit number.
+DEPTH = 6
+#: A context must occur this often, in a corpus of any size.
+MIN_COUNT = 10
 #: Nats by which a context's next characters must diverge from those of its ending.
 MIN_DIVERGENCE = 0.01
 #: Weight of the word's frequency beside its spelling.
 FREQUENCY_WEIGHT = 0.5
-#: Different byte values that contexts are made of; rarer ones only occur as next characters.
-SYMBOLS = 63
 #: Tokens of the documents that are scored together.
 BLOCK_TOKENS = 4_000_000
 END = b"\n"
 _CHUNK = 4_000_000
+#: Rows of contexts and questions that a task reads on average.
+_BRANCH_ROWS = 500_000
 _WORD, _GRAM = 0, 1
 
 
@@ -56,6 +57,23 @@ def _spelled(words: list[bytes]) -> bytes:
     return END * DEPTH + b" ".join(words)
 
 
+def _codes(spelled: list[bytes]) -> np.ndarray:
+    """Each character after the padding with its ``DEPTH`` predecessors, as one number that ends in the character."""
+    flat = np.frombuffer(b"".join(spelled), np.uint8)
+    sizes = np.array([len(s) for s in spelled])
+    real = np.ones(len(flat), bool)
+    real[((np.cumsum(sizes) - sizes)[:, None] + np.arange(DEPTH)).ravel()] = False
+    code = np.zeros(len(flat) - DEPTH, np.int64)
+    for i in range(DEPTH + 1):
+        code = (code << 8) | flat[i : len(flat) - DEPTH + i]
+    return code[real[DEPTH:]]
+
+
+def _last(codes: np.ndarray, size: int) -> np.ndarray:
+    """The last ``size`` bytes of each code."""
+    return codes & ((1 << 8 * size) - 1)
+
+
 def _count(arrays: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, at = np.unique(np.concatenate([k for k, _ in arrays]), return_inverse=True)
     return keys, np.bincount(at, np.concatenate([n for _, n in arrays]), len(keys)).astype(np.int64)
@@ -65,14 +83,7 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
     """``kind, key, n``: how often each word, and each character with its ``DEPTH`` predecessors, occurs."""
 
     def grams(spelled: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        flat = np.frombuffer(b"".join(spelled), np.uint8)
-        sizes = np.array([len(s) for s in spelled])
-        real = np.ones(len(flat), bool)
-        real[((np.cumsum(sizes) - sizes)[:, None] + np.arange(DEPTH)).ravel()] = False
-        code = np.zeros(len(flat) - DEPTH, np.int64)
-        for i in range(DEPTH + 1):
-            code = (code << 8) | flat[i : len(flat) - DEPTH + i]
-        return np.unique(code[real[DEPTH:]], return_counts=True)
+        return np.unique(_codes(spelled), return_counts=True)
 
     def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> pd.DataFrame:
         return pd.DataFrame({"kind": np.full(len(keys), kind, np.int32), "key": keys, "n": n})
@@ -109,86 +120,103 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
 
 
 @dataclass
-class SuffixTree:
-    """Kept contexts as nodes; a node's child is its context with one more symbol in front."""
-
-    symbol: np.ndarray  # of each byte value; 0 for the rare ones
-    children: np.ndarray  # node x symbol: the child, or -1
-    scores: np.ndarray  # node x symbol: log10 probability of the symbol next
-    rare: np.ndarray  # what a byte adds to the score of symbol 0
-
-    def spell(self, spelled: bytes) -> np.ndarray:
-        """Log10 probability of each byte after the padding, each from its longest kept context."""
-        data = np.frombuffer(spelled, np.uint8)
-        x = self.symbol.take(data)
-        width = self.scores.shape[1]
-        children, scores = self.children.ravel(), self.scores.ravel()
-        node = children.take(x[DEPTH - 1 : -1])
-        at = np.flatnonzero(node >= 0)
-        last = node.take(at)
-        node[node < 0] = 0
-        for back in range(2, DEPTH + 1):
-            child = children.take(last * width + x.take(at + (DEPTH - back)))
-            longer = np.flatnonzero(child >= 0)
-            at, last = at.take(longer), child.take(longer)
-            node[at] = last
-        return scores.take(node * width + x[DEPTH:]) + self.rare.take(data[DEPTH:])
-
-
-def grow_tree(counts: DataFrame, min_share: float = MIN_SHARE, min_divergence: float = MIN_DIVERGENCE) -> SuffixTree:
-    """Keep the contexts that pass the divergence test, and the endings that lead to them.
-
-    Only contexts with ``min_share`` of all characters are fetched: at most
-    ``1 / min_share`` for each length, whatever the size of the corpus.
-    """
-    code = F.col("key")
-    levels = F.array(*[F.struct(F.lit(d).alias("depth"), code.bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1)).alias("code")) for d in range(DEPTH + 1)])
-    following = (
-        counts.where(F.col("kind") == _GRAM).select(F.explode(levels).alias("l"), "n").groupBy("l.depth", "l.code").agg(F.sum("n").alias("n"))
-        .withColumn("context", F.shiftright("code", 8))
-    )
-    totals = following.groupBy("depth", "context").agg(F.sum("n").alias("total"))
-    characters = totals.where("depth = 0").first()
-    enough = min_share * (characters.total if characters else 0)
-    frame = following.join(totals.where(F.col("total") >= enough), ["depth", "context"]).select("depth", "code", "n").toPandas()
-    depths, codes, n = frame["depth"].to_numpy(), frame["code"].to_numpy(np.int64), frame["n"].to_numpy(float)
-
-    seen = np.bincount(codes[depths == 0], n[depths == 0], 256)
-    common = np.argsort(-seen, kind="stable")[:SYMBOLS]
-    common = np.sort(common[seen[common] > 0])
-    symbol = np.zeros(256, np.int32)
-    symbol[common] = np.arange(1, len(common) + 1)
-    others = np.where(symbol == 0, seen + 0.5, 0)
-    rare = np.where(symbol == 0, np.log10(np.maximum(others, 1e-9) / max(others.sum(), 1e-9)), 0)
-
-    width = len(common) + 1
-    start = np.bincount(symbol, seen, width) + 0.5
-    chances, parents, fronts, telling = [start[None] / start.sum()], [np.array([-1])], [np.array([0])], [np.array([True])]
-    above, first = np.zeros(1, np.int64), 0  # contexts one shorter, and the number of the first
-    for depth in range(1, DEPTH + 1):
-        own = depths == depth
-        contexts, at = np.unique(codes[own] >> 8, return_inverse=True)
-        table = np.bincount(at * width + symbol[codes[own] & 255], n[own], len(contexts) * width).reshape(-1, width)
-        # An ending is at least as frequent as the context, so it was fetched too.
-        ending = np.searchsorted(above, contexts & ((1 << 8 * (depth - 1)) - 1))
-        shorter, variety = chances[-1][ending], (table > 0).sum(axis=1, keepdims=True)
-        smooth = (table + variety * shorter) / (table.sum(axis=1, keepdims=True) + variety)
-        front = symbol[contexts >> 8 * (depth - 1)]
-        telling.append((front > 0) & ((smooth * np.log(smooth / shorter)).sum(axis=1) >= min_divergence))
-        parents.append(first + ending)
-        fronts.append(front)
-        first += len(chances[-1])
-        chances.append(smooth)
-        above = contexts
-    parent, front, kept = np.concatenate(parents), np.concatenate(fronts), np.concatenate(telling)
-    for node in range(len(kept) - 1, 0, -1):
-        if kept[node]:
-            kept[parent[node]] = True
-    number = np.cumsum(kept) - 1
-    children = np.full((int(kept.sum()), width), -1, np.int32)
-    used = np.flatnonzero(kept & (front > 0))
-    children[number[parent[used]], front[used]] = number[used]
-    return SuffixTree(symbol, children, np.log10(np.concatenate(chances)[kept]).astype(np.float32), rare.astype(np.float32))
+class Root:
+    """Chances of each byte after each byte, on which all branches build."""
+
+    smooth: np.ndarray  # previous x next byte, smoothed with the chances without context
+    chance: np.ndarray  # the same, without context where the previous byte is no kept context
+
+
+def grow_root(counts: DataFrame, min_count: int = MIN_COUNT, min_divergence: float = MIN_DIVERGENCE) -> Root:
+    """The contexts of one byte, from at most 65,536 counts."""
+    pairs = counts.where(F.col("kind") == _GRAM).groupBy(F.col("key").bitwiseAND(F.lit(0xFFFF)).alias("pair")).agg(F.sum("n").alias("n")).toPandas()
+    table = np.bincount(pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(float), 1 << 16).reshape(256, 256)
+    start = table.sum(axis=0) + 0.5
+    start /= start.sum()
+    total, variety = table.sum(axis=1, keepdims=True), np.maximum(1, (table > 0).sum(axis=1, keepdims=True))
+    smooth = (table + variety * start) / (total + variety)
+    kept = (total >= min_count) & ((smooth * np.log(smooth / start)).sum(axis=1, keepdims=True) >= min_divergence)
+    return Root(smooth, np.where(kept, smooth, start))
+
+
+@dataclass
+class Level:
+    """Frequent contexts of one length, sorted, and what follows them."""
+
+    contexts: np.ndarray
+    weight: np.ndarray  # of each context: its occurrences and different next bytes
+    backoff: np.ndarray  # share of the chances that comes from the context's ending
+    kept: np.ndarray  # whether its next bytes diverge from those of its ending
+    codes: np.ndarray  # contexts with a next byte, sorted
+    counted: np.ndarray
+
+
+class Branch:
+    """All contexts of two bytes and more that share their last two bytes with others of the branch."""
+
+    def __init__(self, root: Root, codes: np.ndarray, n: np.ndarray, min_count: int = MIN_COUNT, min_divergence: float = MIN_DIVERGENCE):
+        self.root, self.levels = root, []
+        shorter_codes, shorter_smooth = np.zeros(0, np.int64), np.zeros(0)
+        for depth in range(2, DEPTH + 1):
+            own, at = np.unique(_last(codes, depth + 1), return_inverse=True)
+            counted = np.bincount(at, n, len(own))
+            contexts, of = np.unique(own >> 8, return_inverse=True)
+            total, variety = np.bincount(of, counted, len(contexts)), np.bincount(of, minlength=len(contexts))
+            # A longer context is at most as frequent as its ending, so the rare ones end here.
+            often = total >= min_count
+            codes, n = codes[often[of][at]], n[often[of][at]]
+            own, counted, of = own[often[of]], counted[often[of]], (np.cumsum(often) - 1)[of[often[of]]]
+            contexts, total, variety = contexts[often], total[often], variety[often]
+            if not len(contexts):
+                break
+            if depth == 2:
+                shorter = root.smooth[own >> 8 & 255, own & 255]
+            else:
+                shorter = shorter_smooth[np.searchsorted(shorter_codes, _last(own, depth))]
+            weight, backoff = total + variety, variety / (total + variety)
+            smooth = counted / weight[of] + backoff[of] * shorter
+            unseen = np.maximum(0, 1 - np.bincount(of, shorter, len(contexts)))
+            divergence = np.bincount(of, smooth * np.log(smooth / shorter), len(contexts)) + unseen * backoff * np.log(backoff)
+            self.levels.append(Level(contexts, weight, backoff, divergence >= min_divergence, own, counted))
+            shorter_codes, shorter_smooth = own, smooth
+
+    def chances(self, asked: np.ndarray) -> np.ndarray:
+        """Log10 probability of the last byte of each code after the longest kept context before it."""
+        before, after = asked >> 8 & 255, asked & 255
+        smooth, chance = self.root.smooth[before, after], self.root.chance[before, after]
+        left = np.arange(len(asked))
+        for depth, level in enumerate(self.levels, 2):
+            own = _last(asked[left], depth + 1)
+            at = np.minimum(np.searchsorted(level.contexts, own >> 8), len(level.contexts) - 1)
+            known = level.contexts[at] == own >> 8
+            left, own, at = left[known], own[known], at[known]
+            code = np.minimum(np.searchsorted(level.codes, own), len(level.codes) - 1)
+            counted = np.where(level.codes[code] == own, level.counted[code], 0)
+            smooth[left] = counted / level.weight[at] + level.backoff[at] * smooth[left]
+            chance[left] = np.where(level.kept[at], smooth[left], chance[left])
+        return np.log10(chance)
+
+
+def spelling_chances(counts: DataFrame, asked: DataFrame, parts: int) -> DataFrame:
+    """``block, key, value``: the log10 probability of each of ``asked`` (``block, key``) under the tree grown from ``counts``."""
+    root = asked.sparkSession.sparkContext.broadcast(grow_root(counts))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        branch, codes, n = None, [np.zeros(0, np.int64)], [np.zeros(0)]
+        for batch in batches:
+            counted = batch["block"].to_numpy() < 0
+            codes.append(batch["key"].to_numpy()[counted])
+            n.append(batch["n"].to_numpy()[counted])
+            questions = batch[~counted]
+            if len(questions):
+                # Counts come first, so the branch is complete.
+                branch = branch or Branch(root.value, np.concatenate(codes), np.concatenate(n))
+                yield pd.DataFrame({"block": questions["block"], "key": questions["key"], "value": branch.chances(questions["key"].to_numpy())})
+
+    known = counts.where(F.col("kind") == _GRAM).select(F.lit(-1).alias("block"), "key", "n")
+    together = known.union(asked.select("block", "key", F.lit(0).cast("bigint").alias("n")))
+    ending = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF))
+    return together.repartition(parts, ending).sortWithinPartitions("block").mapInPandas(run, "block int, key bigint, value double")
 
 
 def score_documents(docs: DataFrame, training: DataFrame, frequency_weight: float = FREQUENCY_WEIGHT) -> DataFrame:
@@ -200,11 +228,9 @@ def score_documents(docs: DataFrame, training: DataFrame, frequency_weight: floa
     consists of its end. Without training texts nothing is known and all
     characters are equally likely.
     """
-    spark = docs.sparkSession
     counts = materialize(corpus_counts(training))
     words = counts.where(F.col("kind") == _WORD).select("key", "n")
     known = words.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("total")).first()
-    tree = spark.sparkContext.broadcast(grow_tree(counts))
     total, floor = known.total, total_weight(known.total, known.distinct)
 
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -220,21 +246,59 @@ def score_documents(docs: DataFrame, training: DataFrame, frequency_weight: floa
                 yield pd.DataFrame({"block": np.full(len(own), block, np.int32), "key": np.fromiter(map(word_key, own), np.int64, len(own))})
 
     asked = dealt.mapInPandas(vocabulary, "block int, key bigint").distinct()
-    answers = asked.join(words, "key")
+    frequencies = asked.join(words, "key").select("block", F.lit(_WORD).alias("kind"), "key", F.col("n").cast("double").alias("value"))
 
-    def score(part: pd.DataFrame, frequencies: pd.DataFrame) -> pd.DataFrame:
-        model, rows = tree.value, []
-        by_key = dict(zip(frequencies["key"].tolist(), frequencies["n"].tolist()))
+    def characters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, part in batch.groupby("block"):
+                held, size = [], 0
+                for i, text in enumerate(part["text"], 1):
+                    held.append(_spelled(tokens(text)))
+                    size += len(held[-1])
+                    if size > _CHUNK or i == len(part):
+                        found[block] = np.union1d(found.get(block, np.zeros(0, np.int64)), _codes(held))
+                        held, size = [], 0
+        for block, keys in found.items():
+            yield pd.DataFrame({"block": np.full(len(keys), block, np.int32), "key": keys})
+
+    # About one character in ten is the first of its kind in its block.
+    parts = 1 + (counts.where(F.col("kind") == _GRAM).count() + size // 10) // _BRANCH_ROWS
+    spellings = spelling_chances(counts, dealt.mapInPandas(characters, "block int, key bigint"), parts)
+    answers = frequencies.union(spellings.select("block", F.lit(_GRAM).alias("kind"), "key", "value"))
+
+    def score(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        rows, spelling = [], (answers["kind"] == _GRAM).to_numpy()
+        keys, values = answers["key"].to_numpy(), answers["value"].to_numpy()
+        by_key = dict(zip(keys[~spelling].tolist(), values[~spelling].tolist()))
+        order = np.argsort(keys[spelling])
+        codes, chances = keys[spelling][order], values[spelling][order]
         by_word: dict[bytes, int] = {}
-        for doc_id, text in zip(part["doc_id"], part["text"]):
-            own = tokens(text)
+
+        def spell(spelled: list[bytes]) -> np.ndarray:
+            asked, at = np.unique(_codes(spelled), return_inverse=True)
+            return chances[np.searchsorted(codes, asked)][at]
+
+        def texts() -> Iterator[tuple[object, list[bytes], np.ndarray]]:
+            """Each document's id, words and chances of its characters, which are looked up for many texts at a time."""
+            held, size = [], 0
+            for i, (doc_id, text) in enumerate(zip(part["doc_id"], part["text"]), 1):
+                held.append((doc_id, tokens(text)))
+                size += len(text or "")
+                if size > _CHUNK or i == len(part):
+                    spelled = [_spelled(own) for _, own in held]
+                    ends = np.cumsum([len(s) - DEPTH for s in spelled])
+                    yield from ((*known, found) for known, found in zip(held, np.split(spell(spelled), ends[:-1])))
+                    held, size = [], 0
+
+        for doc_id, own, found in texts():
             for word in set(own).difference(by_word):
                 by_word[word] = by_key.get(word_key(word), 0)
             n = np.fromiter(map(by_word.__getitem__, own), float, len(own))
             sizes = np.fromiter(map(len, own), np.int64, len(own)) + 1
-            spelled = np.add.reduceat(model.spell(_spelled(own)), np.cumsum(sizes) - sizes)
+            spelled = np.add.reduceat(found, np.cumsum(sizes) - sizes)
             frequent = np.log10((n + 0.1) / floor)
-            mixed = np.log10(frequency_weight * 10**frequent + (1 - frequency_weight) * 10**spelled.astype(float))
+            mixed = np.log10(frequency_weight * 10**frequent + (1 - frequency_weight) * 10**spelled)
             rows.append((doc_id, len(own), int((n > 0).sum()), total, float(frequent.sum()), float(mixed.sum())))
         return pd.DataFrame(rows, columns=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 

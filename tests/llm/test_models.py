@@ -85,11 +85,22 @@ def test_language_model_learns_and_counts(spark):
 
 def test_tree_gives_a_distribution(spark):
     docs = spark.createDataFrame([("the theme then there " * 50,), ("other things",)], "text string")
-    tree = suffix_tree_lm.grow_tree(suffix_tree_lm.corpus_counts(docs), min_share=1e-4)
+    counts = suffix_tree_lm.corpus_counts(docs)
+    grams = counts.where(F.col("kind") == 1).toPandas()
+    tree = suffix_tree_lm.Branch(suffix_tree_lm.grow_root(counts), grams["key"].to_numpy(), grams["n"].to_numpy())
     for before in (b"", b"the ", b"then th", b"\xc3q"):
-        chances = [tree.spell(suffix_tree_lm.END * suffix_tree_lm.DEPTH + before + bytes([b]))[-1] for b in range(256)]
+        start = (suffix_tree_lm.END * suffix_tree_lm.DEPTH + before)[-suffix_tree_lm.DEPTH :]
+        chances = tree.chances(np.array([int.from_bytes(start + bytes([b]), "big") for b in range(256)]))
         assert math.isclose(sum(10.0**c for c in chances), 1, rel_tol=1e-4)
-    assert len(tree.scores) > 5
+    assert sum(level.kept.sum() for level in tree.levels) > 5
+
+
+def test_contexts_of_a_few_dozen_places_count_in_a_large_corpus(spark):
+    filler = "lorem ipsum dolor sit amet " * 15_000
+    training = spark.createDataFrame([(i, filler + "zqxjkv") for i in range(40)], "doc_id bigint, text string")
+    docs = spark.createDataFrame([(0, "azqxjkv"), (1, "avkjxqz")], "doc_id bigint, text string")
+    got = {r.doc_id: r.score for r in suffix_tree_lm.score_documents(docs, training).collect()}
+    assert got[0] > got[1] + 1
 
 
 def test_packing_is_a_round_trip_without_holes(spark):
