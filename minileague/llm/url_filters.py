@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 #: Intervals and captures meet in slices of time this long.
 SLICE_DAYS = 30
-#: Directories of a path that a pattern can name.
-MAX_DIRECTORIES = 8
 
 
 def listed_intervals(entries: DataFrame) -> DataFrame:
@@ -42,7 +40,8 @@ def url_patterns(url: Column) -> Column:
     host = F.regexp_replace(F.lower(F.split_part(bare, F.lit("/"), F.lit(1))), r":\d*$|\.$", "")
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    path = F.filter(F.slice(F.split(F.lower(bare), "/"), 2, MAX_DIRECTORIES), lambda part: part != "")
+    parts = F.split(F.lower(bare), "/")
+    path = F.filter(F.slice(parts, F.lit(2), F.size(parts)), lambda part: part != "")
     paths = F.transform(path, lambda _, i: F.concat_ws("/", host, F.array_join(F.slice(path, F.lit(1), i + 1), "/")))
     return F.array_distinct(F.concat(domains, paths))
 

@@ -116,6 +116,14 @@ def test_captures_follow_the_list_of_their_day(spark):
     assert url_filters.judge_captures(table, entries.limit(0)).where("blocked").count() == 0
 
 
+def test_patterns_name_paths_of_any_depth(spark):
+    deep = "deep.test/" + "/".join("abcdefghijkl")
+    entries = spark.createDataFrame([(deep, "add", day(0))], "pattern string, action string, dated timestamp")
+    captures = spark.createDataFrame([(f"http://{deep}/page", day(1)), ("http://deep.test/a/b", day(1))], "url string, fetched_at timestamp")
+    got = {r.url: r.blocked for r in url_filters.judge_captures(captures, entries).collect()}
+    assert got == {f"http://{deep}/page": True, "http://deep.test/a/b": False}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var a="</p><p>no";</script></head><body>
 <nav><ul><li><a href="/">Home {n}</a></ul></nav><div class="top-ad">Buy {n}</div><div class=strip>Same words on every page</div>
 <article><h1>Title&nbsp;{n}</h1><p>First <b>bold</b>{n} &amp;
