@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minileague.llm import decontamination, html_extraction, line_dedup, packing, quality_rules, simhash_dedup, suffix_tree_lm, toxicity
+from minileague.llm import (
+    decontamination,
+    html_extraction,
+    line_dedup,
+    packing,
+    quality_rules,
+    simhash_dedup,
+    suffix_tree_lm,
+    token_alignment,
+    toxicity,
+    word_trie_bpe,
+)
+from minileague.runtime import materialize
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +72,23 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and checksum of the token ids of every document, and a checksum of the text they decode to."""
+    encoded = word_trie_bpe.encode_documents(read_table(spark, folder, "documents"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(word_trie_bpe.decoded("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how common their links are."""
+    aligned = token_alignment.align_documents(read_table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    kept = materialize(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"))
+    weighed = token_alignment.weigh_links(kept, token_alignment.count_links(kept))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
