@@ -13,6 +13,7 @@ from __future__ import annotations
 import gc
 import json
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -22,9 +23,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from minileague.llm.packing import MEMORY, WordEncoder, default_tokenizer
+from minileague.llm.packing import default_tokenizer
 
+#: Words whose ids a worker remembers; it holds at most twice as many, and those of the texts at hand.
+MEMORY = 400_000
+#: Documents whose new words are encoded together.
+ROWS = 2000
 #: Words that share a trie. They are sorted first, so that neighbours meet in one.
 TRIE_WORDS = 50_000
 _ENDS = None  # key of a trie node that ends a word
@@ -47,7 +53,7 @@ class Merges:
                 raise ValueError("each merge must make a new token of earlier ones")
             self.order[halves] = when
             self.made[token] = (when, *halves)
-        self.fitting: dict[tuple[int, int], bool] = {}
+        self.fitting: dict[tuple[int, int], bool] = {}  # whether two tokens stay as they are when they are neighbours
         self.inner, self.last = self._reachable()
         self.longest = max(map(len, [*self.inner, *self.last]), default=0)
 
@@ -77,13 +83,6 @@ class Merges:
             else:
                 j += 1
 
-    def fit(self, left: int, right: int) -> bool:
-        """Whether both tokens stay as they are when they are neighbours."""
-        key = (left, right)
-        if key not in self.fitting:
-            self.fitting[key] = self.joins(left, right) is None
-        return self.fitting[key]
-
     def _reachable(self) -> tuple[dict[str, int], dict[str, int]]:
         """Tokens that a text of their own characters becomes: inside words, and at their end."""
         good = {token for token in self.ids.values() if token not in self.made}
@@ -98,11 +97,17 @@ class Merges:
 
     def last_token(self, text: str, before: list[int], tokens: dict[str, int]) -> tuple[int, int]:
         """The token with which the encoding of ``text`` ends, and where it starts; ``before[i]`` is that of the first i characters."""
-        n = len(text)
-        for start in range(max(0, n - self.longest), n):
-            token = tokens.get(text[start:])
-            if token is not None and (start == 0 or self.fit(before[start], token)):
-                return token, start
+        n, fitting = len(text), self.fitting
+        for start in range(n - self.longest if n > self.longest else 0, n):
+            if (end := text[start:]) in tokens:
+                token = tokens[end]
+                if start == 0:
+                    return token, start
+                pair = (before[start], token)
+                if pair not in fitting:
+                    fitting[pair] = self.joins(*pair) is None
+                if fitting[pair]:
+                    return token, start
         raise ValueError(f"no token for {text[-1]!r}")
 
 
@@ -134,16 +139,31 @@ def encode_words(words: Iterable[str], merges: Merges) -> dict[str, list[int]]:
     return found
 
 
-class TrieEncoder(WordEncoder):
-    """Remembers the ids of words like its parent, and finds those of new words through tries."""
+class TrieEncoder:
+    """Encodes texts, and remembers the ids of their words as 32-bit integers.
+
+    When the memory is full, words not met since it was last full are forgotten.
+    """
 
     def __init__(self, definition: str, memory: int = MEMORY):
-        super().__init__(definition, memory)
+        self.tokenizer, self.memory = Tokenizer.from_str(definition), memory
         content = json.loads(definition)
         self.merges = Merges(content)
         self.added = {x["content"]: x["id"] for x in content.get("added_tokens", [])}
         marks = sorted(map(re.escape, self.added), key=len, reverse=True)
         self.marks = re.compile("(" + "|".join(marks) + ")") if marks else None
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text. New words of all texts are encoded together, so that many share a prefix."""
+        split = [(text or "").encode("utf-8", "replace").split() for text in texts]
+        words = set().union(*split)
+        missing = words - self.known.keys()
+        if missing and len(self.known) > self.memory:
+            self.known, self.older, missing = {}, self.known, words
+        self._learn(missing)
+        return [b"".join(map(self.known.__getitem__, own)) for own in split]
 
     def _pieces(self, word: str) -> list[str]:
         """What the merges see of a word: the parts between which no token can reach, and added tokens whole."""
@@ -165,7 +185,7 @@ class TrieEncoder(WordEncoder):
             cut = {w: self._pieces(w.decode()) for w in new[at : at + TRIE_WORDS]}
             found = encode_words({p for pieces in cut.values() for p in pieces if p not in self.added}, self.merges)
             found.update((mark, [token]) for mark, token in self.added.items())
-            self.known.update((w, np.array([i for p in pieces for i in found[p]], "<i4").tobytes()) for w, pieces in cut.items())
+            self.known.update((w, array("i", [i for p in pieces for i in found[p]]).tobytes()) for w, pieces in cut.items())
 
 
 @lru_cache(maxsize=1)
@@ -187,10 +207,12 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
         gc.disable()  # tries hold no cycles, and looking for some takes a third of the time
         encoder = worker_encoder(definition.value)
         for batch in batches:
-            ids = [encoder.encode(text.as_py()) for text in batch["text"]]
-            ends = np.cumsum([0, *map(len, ids)]) // 4
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "ids"])
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                ids = encoder.encode(part["text"].to_pylist())
+                ends = np.cumsum([0, *map(len, ids)]) // 4
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], lists], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>")

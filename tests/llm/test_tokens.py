@@ -45,7 +45,7 @@ def test_forgotten_words_are_encoded_again():
     definition = Path(default_tokenizer()).read_text(encoding="utf-8")
     small, large = word_trie_bpe.TrieEncoder(definition, memory=20), word_trie_bpe.TrieEncoder(definition)
     texts = odd_texts(random.Random(4), 200)
-    assert [small.encode(t) for t in texts * 2] == [large.encode(t) for t in texts * 2]
+    assert [x for t in texts * 2 for x in small.encode([t])] == large.encode(texts) * 2
 
 
 def test_merges_apply_in_their_order():
