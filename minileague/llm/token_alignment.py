@@ -33,7 +33,7 @@ from tokenizers import Tokenizer
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 #: Pieces of text that a worker remembers; it holds at most twice as many.
-MEMORY = 300_000
+MEMORY = 200_000
 #: Documents that are put together before they leave a worker.
 ROWS = 1000
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")

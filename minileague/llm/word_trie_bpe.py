@@ -28,9 +28,11 @@ from tokenizers import Tokenizer
 from minileague.llm.packing import default_tokenizer
 
 #: Words whose ids a worker remembers; it holds at most twice as many, and those of the texts at hand.
-MEMORY = 400_000
+MEMORY = 250_000
+#: Pairs of tokens of which a worker remembers whether they can be neighbours.
+PAIRS = 300_000
 #: Documents whose new words are encoded together.
-ROWS = 2000
+ROWS = 1000
 #: Words that share a trie. They are sorted first, so that neighbours meet in one.
 TRIE_WORDS = 50_000
 _ENDS = None  # key of a trie node that ends a word
@@ -105,6 +107,8 @@ class Merges:
                     return token, start
                 pair = (before[start], token)
                 if pair not in fitting:
+                    if len(fitting) > PAIRS:
+                        fitting.clear()
                     fitting[pair] = self.joins(*pair) is None
                 if fitting[pair]:
                     return token, start
@@ -157,12 +161,14 @@ class TrieEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text. New words of all texts are encoded together, so that many share a prefix."""
+        gc.disable()  # tries hold no cycles, and looking for some takes a third of the time
         split = [(text or "").encode("utf-8", "replace").split() for text in texts]
         words = set().union(*split)
         missing = words - self.known.keys()
         if missing and len(self.known) > self.memory:
             self.known, self.older, missing = {}, self.known, words
         self._learn(missing)
+        gc.enable()
         return [b"".join(map(self.known.__getitem__, own)) for own in split]
 
     def _pieces(self, word: str) -> list[str]:
@@ -204,7 +210,6 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer or default_tokenizer()).read_text(encoding="utf-8"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gc.disable()  # tries hold no cycles, and looking for some takes a third of the time
         encoder = worker_encoder(definition.value)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
