@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minileague import schemas, sources
+from minileague.operators.changes import changed_rows
 from minileague.operators.fixtures import fixture_counts_by_team as _fixture_counts
 from minileague.operators.fixtures import fixture_sides as _fixture_sides
 from minileague.operators.ranking import table_order
-from minileague.operators.validation import KeyViolationError
-from minileague.plans import activity, reports, standings, worklist
+from minileague.operators.validation import KeyViolationError, drop_gameweeks, rejected_gameweeks
+from minileague.plans import activity, forecast, reports, squads, standings, worklist
 from minileague.plans.league import League
+from minileague.plans.stored import StoredLeague
 from minileague.runtime import materialize, new_store_root
 from minileague.sinks import TableStore, append_csv, write_csv
 from minileague.sources.bodies import parsed_body
@@ -36,6 +38,12 @@ from minileague.streaming import (
 
 # Default gameweek for the one-gameweek reports and the squad-value gameweek.
 GAMEWEEK = 20
+# The season's last gameweek, for reports on a whole season.
+LAST_GAMEWEEK = 38
+
+DIMENSIONS = ("managers", "teams", "positions", "players", "fixtures")
+# Fact tables, in the order in which they are written.
+FACTS = ("attributes", "picks", "entry_history", "transfer_history")
 
 log = logging.getLogger("minileague")
 
@@ -109,14 +117,16 @@ def load_fixtures(spark: SparkSession, landing: str, store: str | None = None) -
     return s.read("fixtures")
 
 
-def load_dimensions(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
-    """Load managers, teams and positions (insert if absent), players and fixtures (replace).
+def _together(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
-    Returns one row per table with the number of rows it holds afterwards.
-    """
-    league = _league(spark, landing)
-    s = _store(spark, store)
-    s.create_tables(["managers", "teams", "positions", "players", "fixtures"])
+
+def _write_dimensions(league: League, s: TableStore) -> None:
+    """Bring the dimension tables up to date; stored managers, teams and positions keep their names."""
+    s.create_tables(DIMENSIONS)
     s.replace_table(sources.quarantine_league_pages(league.league_pages), "league_page_quarantine")
     _quarantine_game_documents(league, s)
     s.insert_if_absent(league.managers, "managers")
@@ -124,12 +134,16 @@ def load_dimensions(spark: SparkSession, landing: str, store: str | None = None)
     s.insert_if_absent(league.positions, "positions")
     s.replace_table(league.players, "players")
     s.replace_table(league.fixtures, "fixtures")
-    names = ["managers", "teams", "positions", "players", "fixtures"]
-    counts = [s.row_counts(n) for n in names]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+
+
+def load_dimensions(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
+    """Load managers, teams and positions (insert if absent), players and fixtures (replace).
+
+    Returns one row per table with the number of rows it holds afterwards.
+    """
+    s = _store(spark, store)
+    _write_dimensions(_league(spark, landing), s)
+    return _together([s.row_counts(name) for name in DIMENSIONS])
 
 
 def scan_stored_tables(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
@@ -153,10 +167,7 @@ def scan_stored_tables(spark: SparkSession, landing: str, store: str | None = No
                 F.to_json(F.struct(*t.columns)).alias("row"),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _together(parts)
 
 
 # ---- game tables ---------------------------------------------------------
@@ -238,6 +249,13 @@ def pick_key_violations(spark: SparkSession, landing: str) -> DataFrame:
     return _league(spark, landing).pick_violations
 
 
+def load_transfers(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
+    """Players brought in and let go per manager and gameweek, stored by gameweek."""
+    s = _store(spark, store)
+    s.replace_gameweeks(squads.squad_transfers(_league(spark, landing)), "transfers", validated=True)
+    return s.read("transfers")
+
+
 def _write_facts(league: League, s: TableStore, gameweeks=None) -> None:
     """Write the four gameweek fact tables; rejected gameweeks are simply absent."""
     s.replace_gameweeks(league.attributes, "attributes", gameweeks, validated=True)
@@ -285,13 +303,45 @@ def backfill_season(spark: SparkSession, landing: str, store: str | None = None)
     s = _store(spark, store)
     _report_rejections(s, "attributes", league.attribute_violations)
     _report_rejections(s, "picks", league.pick_violations)
-    s.create_tables(["attributes", "picks", "entry_history", "transfer_history"])
+    s.create_tables(FACTS)
     _write_facts(league, s)
-    counts = [s.row_counts(n, by_gameweek=True) for n in ("attributes", "picks", "entry_history", "transfer_history")]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.where(F.col("row_count") > 0)
+    # Gameweeks that were stored before and are not in this load don't count.
+    written = {name: getattr(league, name).select("gw").distinct() for name in FACTS}
+    return _together([s.row_counts(name, by_gameweek=True).join(F.broadcast(gws), "gw", "left_semi") for name, gws in written.items()]).select(
+        "table_name", "gw", "row_count"
+    )
+
+
+def update_season(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
+    """Bring a stored season up to date with all that has landed, rewriting only gameweeks that changed.
+
+    Returns ``table_name, gw, rows_added, rows_removed`` for these; a row with
+    a changed value counts in both. A gameweek that is rejected keeps its
+    stored rows: attributes and picks if players would have two fixtures, picks
+    alone if a pick repeats. Its offending keys are stored and logged. A second
+    run changes nothing and returns no rows.
+    """
+    league = _league(spark, landing)
+    s = _store(spark, store)
+    _write_dimensions(league, s)
+    _report_rejections(s, "attributes", league.attribute_violations)
+    _report_rejections(s, "picks", league.pick_violations)
+    s.create_tables(FACTS)
+    double = rejected_gameweeks(league.attribute_violations)
+    rejected = {"attributes": double, "picks": double.union(rejected_gameweeks(league.pick_violations)).distinct()}
+
+    def changes(name: str) -> DataFrame:
+        before = s.read(name)
+        if name in rejected:
+            before = drop_gameweeks(before, rejected[name])
+        return changed_rows(before, getattr(league, name)).select(F.lit(name).alias("table_name"), "gw", "rows_added", "rows_removed")
+
+    changed = materialize(_together([changes(name) for name in FACTS]))
+    gameweeks = changed.select("table_name", "gw").collect()  # at most one row for each table and gameweek
+    for name in FACTS:
+        if own := [row.gw for row in gameweeks if row.table_name == name]:
+            s.replace_gameweeks(getattr(league, name).where(F.col("gw").isin(own)), name, own, validated=True)
+    return changed
 
 
 def reload_gameweek(
@@ -394,6 +444,16 @@ def reset_standings_history(spark: SparkSession, store: str) -> DataFrame:
     return removed
 
 
+def league_player_ownership(spark: SparkSession, landing: str) -> DataFrame:
+    """How many managers of each league own, start and captain each player, per gameweek."""
+    return squads.player_ownership(_league(spark, landing))
+
+
+def forecast_player_points(spark: SparkSession, landing: str) -> DataFrame:
+    """Each player's points, forecast at every deadline from what was known then, beside the actual ones."""
+    return forecast.forecast_player_points(_league(spark, landing))
+
+
 # ---- breakdowns ----------------------------------------------------------------
 
 
@@ -519,6 +579,49 @@ def gameweek_standings_by_league(
     return standings.gameweek_standings_by_league(_league(spark, landing, gw), gw)
 
 
+# ---- published reports -----------------------------------------------------------
+
+
+def publish_reports(spark: SparkSession, store: str, value_gw: int = LAST_GAMEWEEK) -> DataFrame:
+    """Write every report of a stored season under ``reports``, and return the number of rows of each.
+
+    Reads stored tables alone. The gameweek tables also become the ``stat``
+    history; the season table and both exports are written as CSV as well. A
+    rerun replaces all of it.
+    """
+    s = TableStore(spark, store)
+    league = StoredLeague(s)
+    tables = {
+        "captain_summary_all_gameweeks": reports.captain_summary(league, None),
+        "mean_by_player": reports.mean_points(league, "web_name"),
+        "mean_by_position": reports.mean_points(league, "element_type"),
+        "mean_by_team": reports.mean_points(league, "team"),
+        "mean_by_opponent": reports.mean_points(league, "against"),
+        "count_by_player": reports.pick_counts(league, "web_name"),
+        "count_by_position": reports.pick_counts(league, "element_type"),
+        "count_by_team": reports.pick_counts(league, "team", k=None),
+        "count_by_opponent": reports.pick_counts(league, "against", k=None),
+        "standings_all_gameweeks": standings.standings_all_gameweeks(league),
+        "season_standings": standings.season_standings(league, value_gw),
+        "export_picks": reports.starter_export(league),
+        "export_captains": reports.captain_export(league),
+    }
+    written = {name: s.write_report(table, name) for name, table in tables.items()}
+    s.replace_gameweeks(written["standings_all_gameweeks"], "stat", validated=True)
+    write_csv(written["season_standings"].orderBy(*table_order()), f"{s.root}/stat_season_csv")
+    write_csv(written["export_picks"], f"{s.root}/data_csv")
+    write_csv(written["export_captains"], f"{s.root}/captains_csv")
+    return _together([table.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("report"), "row_count") for name, table in written.items()])
+
+
+def publish_season_reports(spark: SparkSession, landing: str, store: str | None = None, value_gw: int = LAST_GAMEWEEK) -> DataFrame:
+    """Load the landed season into the store, then publish every report from there."""
+    s = _store(spark, store)
+    load_dimensions(spark, landing, s.root)
+    backfill_season(spark, landing, s.root)
+    return publish_reports(spark, s.root, value_gw)
+
+
 __all__ = [
     "attribute_key_violations",
     "backfill_season",
@@ -539,9 +642,11 @@ __all__ = [
     "export_picks",
     "fixture_counts_by_team",
     "fixture_sides",
+    "forecast_player_points",
     "gameweek_standings",
     "gameweek_standings_by_league",
     "labelled_picks",
+    "league_player_ownership",
     "load_dimensions",
     "load_entry_history",
     "load_fixtures",
@@ -551,6 +656,7 @@ __all__ = [
     "load_positions",
     "load_teams",
     "load_transfer_history",
+    "load_transfers",
     "manager_gameweek_history",
     "mean_by_opponent",
     "mean_by_player",
@@ -559,6 +665,8 @@ __all__ = [
     "missing_entry_fetches",
     "pick_key_violations",
     "player_info",
+    "publish_reports",
+    "publish_season_reports",
     "quarantine_entry_pages",
     "quarantine_league_pages",
     "read_player_stats",
@@ -574,4 +682,5 @@ __all__ = [
     "stream_load_managers",
     "stream_load_picks",
     "stream_standings_all_gameweeks",
+    "update_season",
 ]

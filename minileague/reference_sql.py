@@ -124,12 +124,11 @@ entry_history AS (
   FROM chosen WHERE ent_id IN (SELECT id FROM managers)),
 transfer_history AS (SELECT gw, ent_id AS id, cost FROM entry_history),
 player_info AS (
-  SELECT ent_id, gw, m.name, m.club, mult, points, value, against, web_name, team, element_type
-  FROM picks
-  SEMI JOIN transfer_history h ON h.id = picks.ent_id AND h.gw = picks.gw
-  JOIN (SELECT gw, id AS el_id, value, against FROM attributes) USING (gw, el_id)
-  JOIN (SELECT id AS el_id, web_name, team, element_type FROM players) USING (el_id)
-  JOIN managers m ON m.id = ent_id),
+  SELECT p.ent_id, p.gw, m.name, m.club, p.mult, p.points, a.value, a.against, l.web_name, l.team, l.element_type
+  FROM picks p
+  JOIN managers m ON m.id = p.ent_id
+  JOIN attributes a ON a.gw = p.gw AND a.id = p.el_id
+  JOIN players l ON l.id = p.el_id),
 labelled_picks AS (
   SELECT i.ent_id, i.gw, i.name, i.club, i.mult, i.points, i.value, o.name AS against, i.web_name,
          t.name AS team, ps.name AS element_type, i.mult * i.points AS mult_points
@@ -352,3 +351,34 @@ STREAM_LOAD_MANAGERS_SQL = LOAD_MANAGERS_SQL
 STREAM_LOAD_PICKS_SQL = LOAD_PICKS_SQL
 STREAM_BUILD_ATTRIBUTES_SQL = BUILD_ATTRIBUTES_SQL
 STREAM_STANDINGS_ALL_GAMEWEEKS_SQL = STANDINGS_ALL_GAMEWEEKS_SQL
+
+# ---- squads side by side ------------------------------------------------------
+
+# For each entry, the latest earlier one without a free hit, if no gameweek between is missing.
+LOAD_TRANSFERS_SQL = _with(
+    """
+SELECT e.gw, e.ent_id AS id,
+       coalesce((SELECT string_agg(element, ',' ORDER BY element) FROM squads s WHERE s.gw = e.gw AND s.ent_id = e.ent_id
+                 AND element NOT IN (SELECT element FROM squads o WHERE o.gw = b.gw AND o.ent_id = e.ent_id)), '') AS transfers_in,
+       coalesce((SELECT string_agg(element, ',' ORDER BY element) FROM squads s WHERE s.gw = b.gw AND s.ent_id = e.ent_id
+                 AND element NOT IN (SELECT element FROM squads o WHERE o.gw = e.gw AND o.ent_id = e.ent_id)), '') AS transfers_out
+FROM entry_history e
+JOIN entry_history b ON b.ent_id = e.ent_id AND b.gw < e.gw AND coalesce(b.active_chip, '') <> 'freehit'
+WHERE (SELECT count(*) FROM entry_history f WHERE f.ent_id = e.ent_id AND f.gw > b.gw AND f.gw < e.gw AND f.active_chip = 'freehit')
+      = e.gw - b.gw - 1
+""",
+    "squads AS (SELECT DISTINCT gw, ent_id, element FROM raw_picks WHERE element IS NOT NULL)",
+)
+LEAGUE_PLAYER_OWNERSHIP_SQL = _with(
+    """
+SELECT league_id, gw, el_id, any_value(l.web_name) AS web_name, any_value(managers) AS managers, count(*) AS owners,
+       count(*) FILTER (mult > 0) AS starters, count(*) FILTER (mult >= 2) AS captains,
+       sum(mult) / any_value(managers) AS effective_ownership
+FROM picks p
+JOIN memberships USING (ent_id)
+JOIN (SELECT league_id, gw, count(DISTINCT ent_id) AS managers FROM picks JOIN memberships USING (ent_id) GROUP BY ALL)
+     USING (league_id, gw)
+LEFT JOIN players l ON l.id = p.el_id
+GROUP BY league_id, gw, el_id
+"""
+)

@@ -12,38 +12,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
         raise RuntimeError(
-            "no store given and spark.checkpoint.dir is unset: pass store=... or set "
-            "spark.checkpoint.dir to a folder every executor can reach"
+            "spark.checkpoint.dir is unset: set it to a folder that every executor can reach"
         )
     return found.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``checkpoint()`` use the configured shared folder.
-
-    When none is configured, a folder under the session's warehouse (where
-    Spark keeps managed tables) is used.
-    """
-    try:
-        root = checkpoint_dir(spark)
-    except RuntimeError:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/minileague-checkpoints"
+    """Make ``checkpoint()`` use the configured shared folder."""
+    root = checkpoint_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def new_store_root(spark: SparkSession) -> str:
-    """A fresh store folder unique to this run.
-
-    It lies under the shared checkpoint folder when one is configured, else
-    under the session's warehouse folder, where Spark keeps managed tables.
-    """
-    try:
-        base = checkpoint_dir(spark)
-    except RuntimeError:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{base}/minileague-store-{uuid.uuid4().hex}"
+    """A fresh store folder, unique to this run, under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/minileague-store-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -54,7 +54,9 @@ BOOTSTRAP_ELEMENT = _struct(
     ("now_cost", T.IntegerType()),
     ("ep_next", T.StringType()),
 )
+BOOTSTRAP_EVENT = _struct(("id", T.IntegerType()), ("deadline_time", T.StringType()))
 BOOTSTRAP_BODY = _struct(
+    ("events", T.ArrayType(BOOTSTRAP_EVENT)),
     ("teams", T.ArrayType(BOOTSTRAP_TEAM)),
     ("element_types", T.ArrayType(BOOTSTRAP_POSITION)),
     ("elements", T.ArrayType(BOOTSTRAP_ELEMENT)),
@@ -155,6 +157,12 @@ ENTRY_HISTORY = _struct(
     ("active_chip", T.StringType()),
 )
 TRANSFER_HISTORY = _struct(("gw", T.IntegerType()), ("id", T.LongType()), ("cost", T.IntegerType()))
+TRANSFERS = _struct(
+    ("gw", T.IntegerType()),
+    ("id", T.LongType()),
+    ("transfers_in", T.StringType()),
+    ("transfers_out", T.StringType()),
+)
 STAT = _struct(
     ("name", T.StringType()),
     ("club", T.StringType()),
@@ -194,6 +202,7 @@ KEYS = {
     "picks": ["gw", "ent_id", "el_id"],
     "entry_history": ["gw", "ent_id"],
     "transfer_history": ["gw", "id"],
+    "transfers": ["gw", "id"],
     "stat": ["gw", "name", "club"],
     "entry_page_quarantine": ["fetch_id"],
     "league_page_quarantine": ["page_fetch_id"],
@@ -212,6 +221,7 @@ TABLES = {
     "picks": PICKS,
     "entry_history": ENTRY_HISTORY,
     "transfer_history": TRANSFER_HISTORY,
+    "transfers": TRANSFERS,
     "stat": STAT,
     "entry_page_quarantine": ENTRY_PAGE_QUARANTINE,
     "league_page_quarantine": LEAGUE_PAGE_QUARANTINE,
@@ -220,4 +230,4 @@ TABLES = {
     "bootstrap_quarantine": BOOTSTRAP_SNAPSHOTS,
     "fixture_feed_quarantine": FIXTURE_FEEDS,
 }
-GAMEWEEK_TABLES = ("attributes", "picks", "entry_history", "transfer_history", "stat")
+GAMEWEEK_TABLES = ("attributes", "picks", "entry_history", "transfer_history", "transfers", "stat")

@@ -151,6 +151,12 @@ class TableStore:
             F.lit(name).alias("table_name"), "row_count"
         )
 
+    def write_report(self, df: DataFrame, name: str) -> DataFrame:
+        """Replace the report ``name`` and return it as stored."""
+        path = self.path(f"reports/{name}")
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def keep_rejected_keys(self, violations: DataFrame, label: str) -> tuple[int, str]:
         """Write every repeated key of a rejected load; returns how many and where they are."""
         path = self.path(f"rejected_keys/{label}")

@@ -42,6 +42,7 @@ BODY = '{"picks": [{"element": 1, "position": 1, "multiplier": 2}], "active_chip
 @pytest.mark.parametrize(
     "body, valid",
     [(BODY, True), (f"\n {BODY}\n", True), (BODY + " x", False), (BODY + BODY, False), (f"{BODY},{BODY}", False), ("", False), ("[1]", False), ("<html>", False)]
+    + [("{'picks': []}", False), ('{"picks": [], "x": NaN}', False), ('{"picks": [], "x": -Infinity}', False), ('{"picks": [], "x": null}', True)]
     + [(BODY[:n], False) for n in range(1, len(BODY), 7)],
 )
 def test_only_whole_bodies_count(spark, body, valid):
