@@ -101,12 +101,14 @@ class Aligner:
     def _learn(self, pieces: set[str]) -> None:
         self.known.update((p, self.older[p]) for p in pieces if p in self.older)
         new = [p for p in pieces if p not in self.older]
+        gc.disable()  # what is remembered holds no cycles, and looking for some takes long
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             left = self.a.encode_batch(part, add_special_tokens=False)
             # The piece tokenizer puts a space before each text. After a line end it is apart from all that follows.
             right = self.b.encode(["\n" + p for p in part], return_type="proto", num_threads=1)
             self.known.update((p, self._aligned(p, a, b)) for p, a, b in zip(part, left, right))
+        gc.enable()
 
     def _aligned(self, text: str, left, right) -> tuple | None:
         """The alignment of a piece, or none if the tokens of a side do not spell it."""
@@ -153,7 +155,6 @@ def align_documents(docs: DataFrame, byte_tokenizer: str | None = None, piece_to
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        gc.disable()  # what is remembered holds no cycles, and looking for some takes long
         aligner = worker_aligner(a.value, b.value)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
