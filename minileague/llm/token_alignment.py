@@ -34,7 +34,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 #: Pieces of text that a worker remembers; it holds at most twice as many.
 MEMORY = 200_000
-#: Documents that are put together before they leave a worker.
+#: Documents whose new pieces are aligned together.
 ROWS = 1000
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -82,18 +82,22 @@ class Aligner:
         self.known: dict[str, tuple | None] = {}
         self.older: dict[str, tuple | None] = {}
 
-    def align(self, text: str | None) -> tuple[int, int, int, bytes, bytes]:
-        """Numbers of tokens on both sides and of groups, the groups as text, and the links as 64-bit numbers."""
-        if not text:
-            return 0, 0, 0, b"", b""
-        pieces = _CUT.split(" " + text)
-        missing = {p for p in pieces if p not in self.known}
-        if missing:
-            if len(self.known) > self.memory:
-                self.known, self.older, missing = {}, self.known, set(pieces)
-            self._learn(missing)
-        found = [self.known[p] for p in pieces]
-        if None in found:
+    def align(self, texts: list[str | None]) -> list[tuple[int, int, int, bytes, bytes]]:
+        """For each text the numbers of tokens on both sides and of groups, the groups as text, and the links as 64-bit numbers."""
+        cut = [_CUT.split(" " + text) if text else [] for text in texts]
+        pieces = set().union(*cut)
+        missing = pieces - self.known.keys()
+        if missing and len(self.known) > self.memory:
+            self.known, self.older, missing = {}, self.known, pieces
+        gc.disable()  # what is remembered holds no cycles, and looking for some takes long
+        self._learn(missing)
+        aligned = [self._together([self.known[piece] for piece in own]) for own in cut]
+        gc.enable()
+        return aligned
+
+    @staticmethod
+    def _together(found: list[tuple | None]) -> tuple[int, int, int, bytes, bytes]:
+        if not found or None in found:
             return 0, 0, 0, b"", b""
         n_a, n_b, n_groups, groups, links = zip(*found)
         return sum(n_a), sum(n_b), sum(n_groups), b";".join(groups), b"".join(links)
@@ -101,14 +105,12 @@ class Aligner:
     def _learn(self, pieces: set[str]) -> None:
         self.known.update((p, self.older[p]) for p in pieces if p in self.older)
         new = [p for p in pieces if p not in self.older]
-        gc.disable()  # what is remembered holds no cycles, and looking for some takes long
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             left = self.a.encode_batch(part, add_special_tokens=False)
             # The piece tokenizer puts a space before each text. After a line end it is apart from all that follows.
             right = self.b.encode(["\n" + p for p in part], return_type="proto", num_threads=1)
             self.known.update((p, self._aligned(p, a, b)) for p, a, b in zip(part, left, right))
-        gc.enable()
 
     def _aligned(self, text: str, left, right) -> tuple | None:
         """The alignment of a piece, or none if the tokens of a side do not spell it."""
@@ -127,7 +129,10 @@ class Aligner:
         for i, end in enumerate(a_ends, 1):
             if end in b_at:
                 j = b_at[end]
-                groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
+                if i - a_from == j - b_from == 1:
+                    groups.append(f"{a[a_from]}|{b[b_from]}")
+                else:
+                    groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
                 links.append(a[i - 1] << 32 | b[j - 1])
                 a_from, b_from = i, j
         return len(a), len(b), len(groups), ";".join(groups).encode(), array("q", links).tobytes()
@@ -159,7 +164,7 @@ def align_documents(docs: DataFrame, byte_tokenizer: str | None = None, piece_to
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
-                n_a, n_b, n_groups, groups, links = zip(*[aligner.align(text.as_py()) for text in part["text"]])
+                n_a, n_b, n_groups, groups, links = zip(*aligner.align(part["text"].to_pylist()))
                 ends = np.cumsum([0, *map(len, links)]) // 8
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(links), np.int64)))
                 counts = [pa.array(n, pa.int64()) for n in (n_a, n_b, n_groups)]
