@@ -15,7 +15,6 @@ import json
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -27,9 +26,9 @@ from tokenizers import Tokenizer
 
 from minileague.llm.packing import default_tokenizer
 
-#: Words whose ids a worker remembers; it holds at most twice as many, and those of the texts at hand.
+#: Words whose ids a task remembers; it holds at most twice as many, and those of the texts at hand.
 MEMORY = 250_000
-#: Pairs of tokens of which a worker remembers whether they can be neighbours.
+#: Pairs of tokens of which a task remembers whether they can be neighbours.
 PAIRS = 300_000
 #: Documents whose new words are encoded together.
 ROWS = 1000
@@ -194,12 +193,6 @@ class TrieEncoder:
             self.known.update((w, array("i", [i for p in pieces for i in found[p]]).tobytes()) for w, pieces in cut.items())
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(definition: str) -> TrieEncoder:
-    """The encoder that all tasks of a Python worker share, with the words it remembers."""
-    return TrieEncoder(definition)
-
-
 def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """``doc_id, ids``: the token ids of each whole text, as the tokenizer gives them without special tokens around it.
 
@@ -210,7 +203,8 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer or default_tokenizer()).read_text(encoding="utf-8"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(definition.value)
+        # Not kept for later tasks: decoding has Python workers of its own, and each would end up with such a memory.
+        encoder = TrieEncoder(definition.value)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
