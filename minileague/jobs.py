@@ -22,7 +22,7 @@ from minileague.operators.fixtures import fixture_counts_by_team as _fixture_cou
 from minileague.operators.fixtures import fixture_sides as _fixture_sides
 from minileague.operators.ranking import table_order
 from minileague.operators.validation import KeyViolationError, drop_gameweeks, rejected_gameweeks
-from minileague.plans import activity, forecast, reports, squads, standings, worklist
+from minileague.plans import activity, forecast, lineups, prices, races, reports, squads, standings, worklist
 from minileague.plans.league import League
 from minileague.plans.stored import StoredLeague
 from minileague.runtime import materialize, new_store_root
@@ -454,6 +454,31 @@ def forecast_player_points(spark: SparkSession, landing: str) -> DataFrame:
     return forecast.forecast_player_points(_league(spark, landing))
 
 
+def best_lineup(spark: SparkSession, landing: str) -> DataFrame:
+    """The best legal eleven of each squad, and the points its manager left on the bench."""
+    return lineups.best_lineups(_league(spark, landing))
+
+
+def reconcile_load(spark: SparkSession, landing: str) -> DataFrame:
+    """Per gameweek, how many picks of the counting squad pages were loaded, and why others were not."""
+    return lineups.pick_outcomes(_league(spark, landing))
+
+
+def player_price_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Every price a player has had, from when to when, and for which deadlines."""
+    return prices.price_history(_league(spark, landing))
+
+
+def rank_runs(spark: SparkSession, landing: str) -> DataFrame:
+    """How long each manager led each of their leagues, and their longest unbroken climb."""
+    return races.rank_runs(_league(spark, landing))
+
+
+def points_percentiles(spark: SparkSession, landing: str) -> DataFrame:
+    """Season points that it takes to stand at given percentiles of each league, after every round."""
+    return races.points_percentiles(_league(spark, landing))
+
+
 # ---- breakdowns ----------------------------------------------------------------
 
 

@@ -382,3 +382,81 @@ LEFT JOIN players l ON l.id = p.el_id
 GROUP BY league_id, gw, el_id
 """
 )
+
+# ---- leagues from round to round, prices, and what became of landed picks -----------
+
+_ROUNDS = """scores AS (
+  SELECT ent_id, gw, sum(mult * points) - any_value(cost) AS score
+  FROM picks JOIN entry_history USING (ent_id, gw) WHERE mult > 0 GROUP BY ent_id, gw HAVING score IS NOT NULL),
+rounds AS (SELECT DISTINCT league_id, gw FROM scores JOIN memberships USING (ent_id)),
+standing AS (
+  SELECT r.league_id, r.gw, m.ent_id, sum(s.score) AS points
+  FROM rounds r JOIN memberships m USING (league_id) JOIN scores s ON s.ent_id = m.ent_id AND s.gw <= r.gw GROUP BY ALL)"""
+
+# A run is what lies between two rounds that break it; those are counted upwards.
+RANK_RUNS_SQL = _with(
+    """
+SELECT league_id, ent_id, any_value(firsts) AS rounds_top, coalesce(max(n) FILTER (kind = 'top'), 0) AS longest_top,
+       min_by(since, (-n, since)) FILTER (kind = 'top') AS top_from, coalesce(max(n) FILTER (kind = 'climb'), 0) AS longest_climb
+FROM (SELECT league_id, ent_id, count(*) FILTER (place = 1) AS firsts FROM moves GROUP BY ALL)
+LEFT JOIN (
+  SELECT league_id, ent_id, 'top' AS kind, count(*) AS n, min(gw) AS since FROM moves WHERE place = 1 GROUP BY league_id, ent_id, behind
+  UNION ALL
+  SELECT league_id, ent_id, 'climb', count(*), min(gw) FROM moves WHERE climbs GROUP BY league_id, ent_id, stays) USING (league_id, ent_id)
+GROUP BY league_id, ent_id
+""",
+    _ROUNDS
+    + """,
+places AS (SELECT *, rank() OVER (PARTITION BY league_id, gw ORDER BY points DESC) AS place FROM standing),
+steps AS (SELECT *, coalesce(place < lag(place) OVER (PARTITION BY league_id, ent_id ORDER BY gw), false) AS climbs FROM places),
+moves AS (
+  SELECT *, count(*) FILTER (place > 1) OVER w AS behind, count(*) FILTER (NOT climbs) OVER w AS stays
+  FROM steps WINDOW w AS (PARTITION BY league_id, ent_id ORDER BY gw))""",
+)
+POINTS_PERCENTILES_SQL = _with(
+    """
+SELECT league_id, gw, level, count(*) AS members, list_sort(list(points))[CAST(ceil(count(*) * level / 100) AS BIGINT)] AS points
+FROM standing, (SELECT unnest([10, 25, 50, 75, 90, 99]) AS level)
+GROUP BY league_id, gw, level
+""",
+    _ROUNDS,
+)
+PLAYER_PRICE_HISTORY_SQL = _with(
+    """
+SELECT id, CAST(now_cost / 10 AS DECIMAL(6, 1)) AS price, valid_from, valid_to,
+       (SELECT min(gw) FROM deadlines WHERE deadline >= valid_from AND (valid_to IS NULL OR deadline < valid_to)) AS first_gw,
+       (SELECT max(gw) FROM deadlines WHERE deadline >= valid_from AND (valid_to IS NULL OR deadline < valid_to)) AS last_gw
+FROM (
+  SELECT id, now_cost, fetched_at AS valid_from,
+         (SELECT min(s.fetched_at) FROM snapshots s WHERE s.fetched_at > p.fetched_at
+            AND NOT EXISTS (FROM listed l WHERE l.id = p.id AND l.fetched_at = s.fetched_at AND l.now_cost = p.now_cost)) AS valid_to
+  FROM listed p
+  WHERE NOT EXISTS (
+    FROM listed l WHERE l.id = p.id AND l.now_cost = p.now_cost
+      AND l.fetched_at = (SELECT max(s.fetched_at) FROM snapshots s WHERE s.fetched_at < p.fetched_at)))
+""",
+    """snapshots AS (SELECT fetched_at, max_by(body, snapshot_id) AS body FROM bs GROUP BY fetched_at),
+listings AS (
+  SELECT fetched_at, unnest(arr) AS e, generate_subscripts(arr, 1) AS pos
+  FROM (SELECT *, from_json(json_extract(body, '$.elements'), '[{"id":"BIGINT","now_cost":"INTEGER"}]') AS arr FROM snapshots)),
+listed AS (
+  SELECT e.id AS id, fetched_at, e.now_cost AS now_cost FROM listings WHERE e.id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY e.id, fetched_at ORDER BY pos DESC) = 1),
+deadlines AS (
+  SELECT e.id AS gw, CAST(CAST(e.deadline_time AS TIMESTAMPTZ) AS TIMESTAMP) AS deadline
+  FROM (SELECT unnest(from_json(json_extract(body, '$.events'), '[{"id":"INTEGER","deadline_time":"VARCHAR"}]')) AS e FROM latest_bs))""",
+)
+RECONCILE_LOAD_SQL = _with(
+    """
+SELECT gw, outcome, count(*) AS picks, count(DISTINCT ent_id) AS managers
+FROM (
+  SELECT gw, ent_id,
+         CASE WHEN ent_id NOT IN (SELECT id FROM managers) THEN 'unregistered manager'
+              WHEN element IS NULL OR element NOT IN (SELECT id FROM players) THEN 'unknown player'
+              WHEN gw IN (SELECT gw FROM attribute_violations UNION SELECT gw FROM pick_violations) THEN 'gameweek rejected'
+              WHEN (gw, element) NOT IN (SELECT (gw, id) FROM attributes) THEN 'no attributes'
+              ELSE 'loaded' END AS outcome
+  FROM raw_picks)
+GROUP BY gw, outcome
+"""
+)
