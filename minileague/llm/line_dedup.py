@@ -10,7 +10,7 @@ edit distance.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minileague.llm.components import connected_components
@@ -20,6 +20,10 @@ from minileague.runtime import materialize
 MAX_EDITS = 2
 #: Shorter lines are compared exactly: two edits make another short line of them.
 MIN_CHARS = 25
+#: Segments shared by more lines than this count as crowded.
+CROWD = 50
+#: Characters in the pieces by which two lines are compared roughly.
+PIECE = 4
 #: Lines are fetched for verification by this many buckets of their hash.
 BUCKETS = 1 << 20
 BLANKS = " \t\n\r\x0b\x0c"
@@ -123,25 +127,29 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
         a, b = F.split(part["left"], ""), F.split(part["right"], "")
         columns = _let(a, lambda a: F.transform(b, lambda char, at: matches(a, char, at)))
         close = F.aggregate(columns, start, advance, lambda end: end["edits"] <= max_edits)
-        return F.when(part["right"] == "", True).when(~pieces_agree(part["left"], part["right"], max_edits), False).otherwise(close)
+        return F.when(part["right"] == "", True).when(F.size(missing_pieces(part["left"], part["right"], max_edits)) > max_edits, False).otherwise(close)
 
     return _let(differing_part(left, right), distance)
 
 
-def pieces_agree(left: Column, right: Column, max_edits: int, size: int = 4) -> Column:
-    """Whether all but ``max_edits`` short pieces of ``left`` occur in ``right`` near their own place.
+def _pieces(line: Column) -> Column:
+    """Numbers of the whole pieces of a line, or 0 for a shorter one."""
+    return F.sequence(F.lit(0), F.greatest(F.lit(1), (F.char_length(line) / PIECE).cast("int")) - 1)
+
+
+def missing_pieces(left: Column, right: Column, max_edits: int) -> Column:
+    """Numbers of the short pieces of ``left`` that don't occur in ``right`` near their own place.
 
     An edit spoils at most one piece and moves the others by one character, so
-    this holds for every pair within ``max_edits``. A longer insertion moves
-    all that follows too far, which rules the pair out at little cost.
+    lines within ``max_edits`` miss no more pieces than that. A longer insertion
+    moves all that follows too far.
     """
 
     def gone(i: Column) -> Column:
-        near = F.substring(right, F.greatest(F.lit(1), i * size + (1 - max_edits)), F.lit(size + 2 * max_edits))
-        return ~F.contains(near, F.substring(left, i * size + 1, F.lit(size)))
+        near = F.substring(right, F.greatest(F.lit(1), i * PIECE + (1 - max_edits)), F.lit(PIECE + 2 * max_edits))
+        return ~F.contains(near, F.substring(left, i * PIECE + 1, F.lit(PIECE)))
 
-    last = F.greatest(F.lit(1), (F.char_length(left) / size).cast("int")) - 1
-    return F.size(F.filter(F.sequence(F.lit(0), last), gone)) <= max_edits
+    return F.filter(_pieces(left), gone)
 
 
 def differing_part(left: Column, right: Column, blocks: int = 24) -> Column:
@@ -171,28 +179,73 @@ def differing_part(left: Column, right: Column, blocks: int = 24) -> Column:
     return _let(F.struct(*[value.alias(name) for name, value in values.items()]), cut)
 
 
-def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``(a, b)``: hashes of all pairs of different lines within ``max_edits`` of each other."""
+def _texts(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id, line`` for at least all ``ids``. At most ``BUCKETS`` numbers are broadcast to leave out most others before anything is shuffled."""
+    bucket = F.col("id").bitwiseAND(F.lit(BUCKETS - 1))
+    wanted = ids.select(bucket.alias("bucket")).distinct()
+    hashed = lines.select(F.xxhash64("line").alias("id"), "line").withColumn("bucket", bucket)
+    return hashed.join(F.broadcast(wanted), "bucket", "left_semi").select("id", "line").distinct()
+
+
+def _departures(members: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    """``members`` with the stretch (``leaves`` to ``gone``, in pieces) on which each departs from the ``pivot`` of its key.
+
+    Up to ``leaves`` a line equals the pivot; beyond ``gone`` no beginning of it
+    is within ``max_edits`` of the pivot's. If two lines are within
+    ``max_edits``, neither leaves the pivot after the other is gone.
+    """
+    both = members.join(texts, "id").join(texts.toDF("pivot", "model"), "pivot")
+    pieces, last = _pieces(F.col("model")), F.greatest(F.lit(1), (F.char_length("model") / PIECE).cast("int"))
+    differs = F.transform(pieces, lambda i: F.substring("model", i * PIECE + 1, F.lit(PIECE)) != F.substring("line", i * PIECE + 1, F.lit(PIECE)))
+    first = F.array_position(differs, True).cast("int")
+    missing = missing_pieces(F.col("model"), F.col("line"), max_edits)
+    return both.select(
+        *members.columns,
+        F.when(first > 0, first - 1).otherwise(last).alias("leaves"),
+        F.coalesce(F.get(missing, F.lit(max_edits)), last).alias("gone"),
+    )
+
+
+def _crowded_pairs(lines: DataFrame, index: DataFrame, probes: DataFrame, crowds: DataFrame, max_edits: int) -> DataFrame:
+    """``found, id, less`` for lines under one crowded key that depart from its pivot on overlapping stretches."""
+    indexed = index.select(F.col("found").alias("id"), F.lit(-1).alias("less"), "key")
+    members = materialize(indexed.union(probes.select("id", "less", "key")).join(crowds.select("key", "pivot"), "key"))
+    texts = _texts(lines, members.select("id"))
+    width = 4
+    placed = materialize(_departures(members, texts, max_edits))
+    spread = placed.withColumn("stretch", F.explode(F.sequence((F.col("leaves") / width).cast("int"), (F.col("gone") / width).cast("int"))))
+    left = spread.where("less < 0").select("key", "stretch", F.col("id").alias("found"), F.col("leaves").alias("l"), F.col("gone").alias("g"))
+    right = spread.where("less >= 0")
+    overlap = (F.col("l") <= F.col("gone")) & (F.col("leaves") <= F.col("g"))
+    once = F.col("stretch") == (F.greatest("l", "leaves") / width).cast("int")
+    return left.join(right, ["key", "stretch"]).where(overlap & once & _different()).select("found", "id")
+
+
+def _different() -> Column:
+    """Two lines, and of equally long ones each pair once."""
+    return (F.col("found") != F.col("id")) & ((F.col("less") > 0) | (F.col("found") < F.col("id")))
+
+
+def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, crowd: int = CROWD) -> DataFrame:
+    """``(a, b)``: hashes of all pairs of different lines within ``max_edits`` of each other.
+
+    ``crowd`` decides only how pairs are looked for, not which are found.
+    """
     distinct = (
         lines.select("line").distinct()
         .select(F.xxhash64("line").alias("id"), "line", F.char_length("line").alias("n"))
         .where(F.col("n") >= max(min_chars, 2 * max_edits + 2))
     )
-    pairs = materialize(
-        segment_probes(distinct, max_edits)
-        .join(segment_index(distinct, max_edits), "key")
-        .where((F.col("found") != F.col("id")) & ((F.col("less") > 0) | (F.col("found") < F.col("id"))))
-        .select(F.col("found").alias("a"), F.col("id").alias("b"))
-        .distinct()
-    )
-    # Most lines are in no pair. At most BUCKETS numbers are broadcast to leave them out before anything is shuffled.
-    bucket = F.col("id").bitwiseAND(F.lit(BUCKETS - 1))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(bucket.alias("bucket")).distinct()
-    texts = (
-        lines.select(F.xxhash64("line").alias("id"), "line").withColumn("bucket", bucket)
-        .join(F.broadcast(wanted), "bucket", "left_semi")
-        .select("id", "line").distinct()
-    )
+    index, probes = segment_index(distinct, max_edits), segment_probes(distinct, max_edits)
+    # One pass over the index: lines under crowded keys are only counted here.
+    together = Window.partitionBy("key")
+    sized = index.select("*", F.count("*").over(together).alias("size"), F.min("found").over(together).alias("pivot"))
+    crowds = materialize(sized.where(F.col("size") > crowd).select("key", "pivot").distinct())
+    pairs = sized.where(F.col("size") <= crowd).join(probes, "key").where(_different()).select("found", "id")
+    if not crowds.isEmpty():
+        pairs = pairs.union(_crowded_pairs(lines, index, probes, crowds, max_edits))
+    pairs = materialize(pairs.toDF("a", "b").distinct())
+    texts = _texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     return (
         pairs.join(texts.toDF("a", "left"), "a")
         .join(texts.toDF("b", "right"), "b")
@@ -238,14 +291,16 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     stays as it is.
     """
     repeated = repeated_lines(docs, max_edits, min_chars).where("not kept")
-    dropped = repeated.groupBy("doc_id").agg(F.collect_set("line_no").alias("_dropped"))
-    numbers = F.sequence(F.lit(0), F.size(F.split("text", "\n")) - 1)
-    left = F.transform(F.array_except(numbers, "_dropped"), lambda i: F.get(F.split("text", "\n"), i))
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    out = docs.join(dropped, "doc_id", "left").withColumn("_left", text)
-    out = out.where(F.col("_dropped").isNull() | (F.btrim("_left", F.lit(BLANKS)) != ""))
-    columns = {"text": F.col("_left").alias("text")}
+    dropped = repeated.groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped"))
+    # The columns of a document stay within ``doc``, so they may have any names.
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    lines = F.split("doc.text", "\n")
+    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped"), lambda i: F.get(lines, i))
+    text = F.when(F.col("dropped").isNull(), F.col("doc.text")).otherwise(F.array_join(left, "\n"))
+    out = whole.join(dropped, F.col("doc.doc_id") == F.col("doc_id"), "left").select("doc", "dropped", text.alias("left"))
+    out = out.where(F.col("dropped").isNull() | (F.btrim("left", F.lit(BLANKS)) != ""))
+    columns = {"text": F.col("left").alias("text")}
     if "n_chars" in docs.columns:
-        shorter = F.char_length("_left").cast(docs.schema["n_chars"].dataType)
-        columns["n_chars"] = F.when(F.col("_dropped").isNull(), F.col("n_chars")).otherwise(shorter).alias("n_chars")
-    return out.select(*[columns.get(c, F.col(f"`{c}`")) for c in docs.columns])
+        shorter = F.char_length("left").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("dropped").isNull(), F.col("doc.n_chars")).otherwise(shorter).alias("n_chars")
+    return out.select(*[columns.get(c, F.col(f"doc.`{c}`")) for c in docs.columns])

@@ -51,10 +51,29 @@ def test_similar_lines_equal_all_pairs(spark):
     lines = [x for x in lines if len(x.strip()) >= 6]
     frame = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "doc_id bigint, text string")
     ids = {r.id: r.doc_id for r in frame.select("doc_id", F.xxhash64("text").alias("id")).collect()}
-    found = line_dedup.similar_lines(line_dedup.document_lines(frame), 2, 1).collect()
-    got = {tuple(sorted((ids[r.a], ids[r.b]))) for r in found}
-    assert got == {(i, j) for i, j in combinations(range(len(lines)), 2) if edits(lines[i], lines[j]) <= 2}
-    assert len(found) == len(got) > 50
+    wanted = {(i, j) for i, j in combinations(range(len(lines)), 2) if edits(lines[i], lines[j]) <= 2}
+    for crowd in (50, 1):
+        found = line_dedup.similar_lines(line_dedup.document_lines(frame), 2, 1, crowd).collect()
+        assert {tuple(sorted((ids[r.a], ids[r.b]))) for r in found} == wanted
+        assert len(found) == len(wanted) > 50
+
+
+def test_crowds_of_changed_copies_equal_all_pairs(spark):
+    """Long copies of three made-up lines, with words put in, taken out or misspelt anywhere."""
+    rng = random.Random(6)
+    lines = set()
+    for _ in range(3):
+        words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 6))) for _ in range(25)]
+        for _ in range(50):
+            copy, at = list(words), rng.randrange(25)
+            copy[at] = rng.choice([copy[at], "", copy[at] + "oops"])
+            lines.add(changed(" ".join(copy), rng.randint(0, 2), rng).strip())
+    lines = sorted(lines)
+    frame = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "doc_id bigint, text string")
+    ids = {r.id: r.doc_id for r in frame.select("doc_id", F.xxhash64("text").alias("id")).collect()}
+    found = {tuple(sorted((ids[r.a], ids[r.b]))) for r in line_dedup.similar_lines(line_dedup.document_lines(frame), crowd=10).collect()}
+    assert found == {(i, j) for i, j in combinations(range(len(lines)), 2) if edits(lines[i], lines[j]) <= 2}
+    assert len(found) > 50
 
 
 def test_repeated_lines_keep_their_first_place(spark):
@@ -75,6 +94,9 @@ def test_repeated_lines_keep_their_first_place(spark):
     assert left == {1: (rows[0][1], 5), 2: ("another text that stays", 23), 4: (None, 1), 5: ("", 0), 6: ("shor", 4)}
     assert line_dedup.drop_repeated_lines(docs).columns == docs.columns
     assert line_dedup.repeated_lines(docs.limit(0)).count() == 0
+    clashing = docs.withColumnsRenamed({"source": "dropped", "first": "left", "id": "doc"})
+    assert {r.doc_id: (r.text, r.n_chars) for r in line_dedup.drop_repeated_lines(clashing).collect()} == left
+    assert {r.left for r in line_dedup.drop_repeated_lines(clashing).collect()} == {"q", None}
 
 
 def test_components_of_chains_stars_and_loops(spark):
