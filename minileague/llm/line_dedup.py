@@ -26,6 +26,8 @@ CROWD = 50
 PIECE = 4
 #: Lines are fetched for verification by this many buckets of their hash.
 BUCKETS = 1 << 20
+#: Stands for a length difference of 0 where a line meets its own segment.
+OWN = -1
 BLANKS = " \t\n\r\x0b\x0c"
 
 
@@ -47,7 +49,7 @@ def _segment_keys(lines: DataFrame, places: list[tuple[int, int, int]], parts: i
     spread = lines.select("id", "line", "n", rows.alias("at")).select("id", "line", "n", "at.*")
     evened = spread.selectExpr("*", "n - less as length", f"cast((n - less) div {parts} as int) as short", f"{parts} - (n - less) % {parts} as longer_from")
     cut = evened.selectExpr("*", "short * i + greatest(0, i - longer_from) + shift + 1 as start", "short + if(i >= longer_from, 1, 0) as size")
-    return cut.where("start >= 1 and start + size <= n + 1").selectExpr("id", "less", "xxhash64(length, i, substring(line, start, size)) as key")
+    return cut.where("start >= 1 and start + size <= n + 1").selectExpr("id", f"if(less = 0 and shift = 0, {OWN}, less) as less", "xxhash64(length, i, substring(line, start, size)) as key")
 
 
 def segment_index(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -59,6 +61,8 @@ def segment_index(lines: DataFrame, max_edits: int) -> DataFrame:
 def segment_probes(lines: DataFrame, max_edits: int) -> DataFrame:
     """``id, less, key``: the substrings under which a match that is ``less`` shorter is indexed.
 
+    The line's own segments are among them, with ``OWN`` for ``less``.
+
     A segment can have moved only by the edits before it, and by the length
     difference less the edits after it; both limits together leave about
     ``max_edits ** 2 / 2`` places for each length.
@@ -206,19 +210,19 @@ def _departures(members: DataFrame, texts: DataFrame, max_edits: int) -> DataFra
     )
 
 
-def _crowded_pairs(lines: DataFrame, index: DataFrame, probes: DataFrame, crowds: DataFrame, max_edits: int) -> DataFrame:
-    """``found, id, less`` for lines under one crowded key that depart from its pivot on overlapping stretches."""
-    indexed = index.select(F.col("found").alias("id"), F.lit(-1).alias("less"), "key")
-    members = materialize(indexed.union(probes.select("id", "less", "key")).join(crowds.select("key", "pivot"), "key"))
-    texts = _texts(lines, members.select("id"))
+def _crowded_pairs(lines: DataFrame, members: DataFrame, max_edits: int) -> DataFrame:
+    """``found, id`` for lines under one crowded key that depart from its pivot on overlapping stretches.
+
+    ``members`` has ``key, pivot, id, less`` for all that probe such a key,
+    those indexed there included.
+    """
+    placed = materialize(_departures(members, _texts(lines, members.select("id")), max_edits))
     width = 4
-    placed = materialize(_departures(members, texts, max_edits))
     spread = placed.withColumn("stretch", F.explode(F.sequence((F.col("leaves") / width).cast("int"), (F.col("gone") / width).cast("int"))))
-    left = spread.where("less < 0").select("key", "stretch", F.col("id").alias("found"), F.col("leaves").alias("l"), F.col("gone").alias("g"))
-    right = spread.where("less >= 0")
+    indexed = spread.where(F.col("less") == OWN).select("key", "stretch", F.col("id").alias("found"), F.col("leaves").alias("l"), F.col("gone").alias("g"))
     overlap = (F.col("l") <= F.col("gone")) & (F.col("leaves") <= F.col("g"))
     once = F.col("stretch") == (F.greatest("l", "leaves") / width).cast("int")
-    return left.join(right, ["key", "stretch"]).where(overlap & once & _different()).select("found", "id")
+    return indexed.join(spread, ["key", "stretch"]).where(overlap & once & _different()).select("found", "id")
 
 
 def _different() -> Column:
@@ -237,13 +241,15 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
         .where(F.col("n") >= max(min_chars, 2 * max_edits + 2))
     )
     index, probes = segment_index(distinct, max_edits), segment_probes(distinct, max_edits)
-    # One pass over the index: lines under crowded keys are only counted here.
     together = Window.partitionBy("key")
-    sized = index.select("*", F.count("*").over(together).alias("size"), F.min("found").over(together).alias("pivot"))
-    crowds = materialize(sized.where(F.col("size") > crowd).select("key", "pivot").distinct())
-    pairs = sized.where(F.col("size") <= crowd).join(probes, "key").where(_different()).select("found", "id")
-    if not crowds.isEmpty():
-        pairs = pairs.union(_crowded_pairs(lines, index, probes, crowds, max_edits))
+    sized = index.select("*", (F.count("*").over(together) > crowd).alias("crowded"), F.min("found").over(together).alias("pivot"))
+    # Under a crowded key all meet its pivot only.
+    meets = F.when(F.col("crowded"), F.col("found") == F.col("pivot")).otherwise(_different())
+    met = materialize(sized.join(probes, "key").where(meets).select("crowded", F.when(F.col("crowded"), F.col("key")).alias("key"), "found", "id", "less"))
+    members = met.where("crowded").select("key", F.col("found").alias("pivot"), "id", "less")
+    pairs = met.where("not crowded").select("found", "id")
+    if not members.isEmpty():
+        pairs = pairs.union(_crowded_pairs(lines, members, max_edits))
     pairs = materialize(pairs.toDF("a", "b").distinct())
     texts = _texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     return (
