@@ -6,6 +6,10 @@ the other, near its own place. Every distinct line is therefore indexed under
 its segments, looks up the few substrings that can match a line of nearly its
 own length, and each pair found this way is verified by a banded bit-parallel
 edit distance.
+
+Where many lines share one segment, as copies of a page with small changes do,
+each is compared with one line of the group first: two lines can only match if
+they leave that line near the same place.
 """
 
 from __future__ import annotations
