@@ -1,10 +1,8 @@
 r"""Training examples from conversations: one for each assistant reply, with all turns before it as context.
 
-Examples of one conversation share their beginnings, and writing each out would
-take the square of its length. Turns are therefore formatted once, in order,
-and an example names its part of them: everything up to and including its
-reply, of which only the reply is trained. ``example_texts`` writes examples
-out where a trainer needs them whole.
+Turns are formatted once, in order (``format_turns``), and an example names its
+part of them: everything up to and including its reply, of which only the reply
+is trained. ``example_texts`` writes each example out with its whole context.
 
 A formatted turn is ``<|im_start|>role\ntext<|im_end|>\n``. Control strings
 that occur inside a text get a backslash after their ``<``, one more than they
@@ -14,15 +12,13 @@ have, so they neither end a turn nor get lost.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, STOP = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
-_TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*)" + re.escape(STOP) + r"\n", re.DOTALL)
+_TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*?)" + re.escape(STOP) + r"\n", re.DOTALL)
 
 
 def escape(text: Column) -> Column:
@@ -39,8 +35,13 @@ def _escape_role(role: Column) -> Column:
 
 def read_turn(formatted: str) -> tuple[str, str]:
     """Role and text of a formatted turn, as they were before formatting."""
-    role, text = _TURN.fullmatch(formatted).groups()
-    return unescape(role.replace("~1", "\n").replace("~0", "~")), unescape(text)
+    [turn] = read_turns(formatted)
+    return turn
+
+
+def read_turns(text: str) -> list[tuple[str, str]]:
+    """Role and text of every turn of an example, as they were before formatting."""
+    return [(unescape(role.replace("~1", "\n").replace("~0", "~")), unescape(said)) for role, said in _TURN.findall(text)]
 
 
 def format_turns(conversations: DataFrame) -> DataFrame:
@@ -79,25 +80,21 @@ def format_turns(conversations: DataFrame) -> DataFrame:
     )
 
 
-def example_texts(turns: DataFrame) -> DataFrame:
-    """``conv_id, example, text, loss_start, loss_stop``: every example of ``format_turns`` written out.
+def example_texts(turns: DataFrame, rest: bool = False) -> DataFrame:
+    """``conv_id, example, text, loss_start, loss_stop, whole``: every example of ``format_turns`` written out.
 
+    ``whole`` tells whether no turn follows the text. With ``rest``, a
+    conversation that does not end with a reply gets one more row, with all
+    its turns and nothing to train. Rows are in order within a conversation.
     The result grows with the square of a conversation's length; a task holds
     one conversation's text at a time.
     """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        context: list[str] = []
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                if row.position == 0:
-                    context = []
-                context.append(row.formatted)
-                if not pd.isna(row.example):
-                    text = "".join(context)
-                    context = [text]
-                    yield pd.DataFrame([(row.conv_id, row.example, text, row.loss_start, row.loss_stop)], columns=["conv_id", "example", "text", "loss_start", "loss_stop"])
-
-    kind = turns.schema["conv_id"].dataType.simpleString()
-    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return ordered.mapInPandas(run, f"conv_id {kind}, example bigint, text string, loss_start bigint, loss_stop bigint")
+    in_order = Window.partitionBy("conv_id").orderBy("position")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = turns.select(
+        "conv_id", "example", "loss_start", "loss_stop",
+        F.collect_list("formatted").over(so_far).alias("context"),
+        F.lead("position").over(in_order).isNull().alias("whole"),
+    )
+    wanted = F.col("example").isNotNull() | (F.col("whole") & F.lit(rest))
+    return rows.where(wanted).select("conv_id", "example", F.array_join("context", "").alias("text"), "loss_start", "loss_stop", "whole")

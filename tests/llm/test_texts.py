@@ -26,6 +26,12 @@ def test_chat_turns_are_read_back_whole(spark):
     for example, (position, reply) in zip(examples, replies):
         assert example.text == whole[: got[position].start + len(got[position].formatted)]
         assert chat_format.unescape(example.text[example.loss_start : example.loss_stop]) == (reply or "")
+        assert chat_format.read_turns(example.text) == [(r or "", t or "") for r, t in zip(roles, texts)][: position + 1]
+
+    complete = {r.conv_id: r for r in chat_format.example_texts(turns, rest=True).collect() if r.whole}
+    assert complete[1].text == whole and complete[1].example is None
+    assert chat_format.read_turns(complete[2].text) == [("user", "hi")]
+    assert complete[None].example == 0
 
 
 def plain_repeats(words):
