@@ -25,7 +25,7 @@ def merge_managers(store: TableStore, league_pages: DataFrame) -> list[int]:
     Unparsable pages go to ``league_page_quarantine`` once each.
     """
     store.insert_if_absent(
-        sources.quarantine_league_pages(league_pages), "league_page_quarantine"
+        materialize(sources.quarantine_league_pages(league_pages)), "league_page_quarantine"
     )
     firsts = with_bucket(sources.league_pages.first_appearances(league_pages), "id")
     return merge_state(store, "manager_state", firsts, _earliest)

@@ -28,7 +28,7 @@ from minileague import sources
 from minileague.operators.validation import drop_gameweeks, key_violations, rejected_gameweeks
 from minileague.plans import standings
 from minileague.plans.league import League, manager_gameweeks, pick_candidates
-from minileague.runtime import ensure_checkpoint_dir, new_store_root
+from minileague.runtime import ensure_checkpoint_dir, materialize, new_store_root
 from minileague.sinks import TableStore
 from minileague.streaming.managers import merge_managers
 from minileague.streaming.state import merge_state, read_state, replace_buckets, run_to_end, with_bucket
@@ -72,7 +72,7 @@ def _latest(df: DataFrame) -> DataFrame:
 def merge_chosen_pages(store: TableStore, entry_pages: DataFrame) -> list[int]:
     """Merge one batch of squad pages into ``chosen_pages``; returns the touched buckets."""
     store.insert_if_absent(
-        sources.quarantine_entry_pages(entry_pages), "entry_page_quarantine"
+        materialize(sources.quarantine_entry_pages(entry_pages)), "entry_page_quarantine"
     )
     chosen = with_bucket(sources.chosen_pages(entry_pages), "ent_id")
     return merge_state(store, "chosen_pages", chosen, _latest)
@@ -169,23 +169,20 @@ def _run(
     stream = _tagged(spark, landing, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            league_rows = batch.where(F.col("kind") == "league").select(
-                F.col("fetch_id").alias("page_fetch_id"), "league_id", "page", "fetched_at", "body"
-            )
-            entry_rows = batch.where(F.col("kind") == "entry").select(
-                "fetch_id", "ent_id", "gw", "fetched_at", "status", "body"
-            )
-            touched = set(merge_managers(s, league_rows)) | set(merge_chosen_pages(s, entry_rows))
-            changed = refresh_buckets(s, sorted(touched))
-            if with_standings and changed:
-                table = standings.standings_all_gameweeks(_StoredTables(s), changed)
-                s.replace_gameweeks(table, "stat", changed)
-            if changed:
-                publish_gameweeks(s, changed)
-        finally:
-            batch.unpersist()
+        # Not cached: a block of squad pages is many times larger in memory than in its file.
+        league_rows = batch.where(F.col("kind") == "league").select(
+            F.col("fetch_id").alias("page_fetch_id"), "league_id", "page", "fetched_at", "body"
+        )
+        entry_rows = batch.where(F.col("kind") == "entry").select(
+            "fetch_id", "ent_id", "gw", "fetched_at", "status", "body"
+        )
+        touched = set(merge_managers(s, league_rows)) | set(merge_chosen_pages(s, entry_rows))
+        changed = refresh_buckets(s, sorted(touched))
+        if with_standings and changed:
+            table = standings.standings_all_gameweeks(_StoredTables(s), changed)
+            s.replace_gameweeks(table, "stat", changed)
+        if changed:
+            publish_gameweeks(s, changed)
 
     name = "standings" if with_standings else "picks"
     run_to_end(stream, process, checkpoint or f"{s.root}/_checkpoints/{name}")

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from minileague.runtime import materialize
 from minileague.sinks import TableStore
 
 # Hash buckets of a state table; a micro-batch rewrites only the buckets its
@@ -46,9 +47,11 @@ def merge_state(
 ) -> list[int]:
     """Rewrite the buckets touched by ``batch`` with ``combine(stored ∪ batch)``.
 
-    The merged rows are checkpointed to the shared checkpoint folder before
-    the overwrite, so the write never reads the files it replaces.
+    ``batch`` is computed once: it may parse everything that has landed. The
+    merged rows are checkpointed to the shared checkpoint folder before the
+    overwrite, so the write never reads the files it replaces.
     """
+    batch = materialize(batch)
     buckets = touched_buckets(batch)
     if not buckets:
         return []

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from minileague import jobs, schemas, sources
 from minileague.sinks import TableStore
+from minileague.streaming import picks
+from minileague.streaming.picks import merge_chosen_pages
 from tests.conftest import assert_same_rows, data_dir
 
 
@@ -73,3 +75,16 @@ def test_stream_restarts_to_batch_result(spark, scratch, stream, batch, tables):
     if stream == "stream_load_picks":
         history = TableStore(spark, store).read("entry_history")
         assert_same_rows(history.collect(), jobs.load_entry_history(spark, source).collect())
+
+
+@pytest.mark.parametrize("stream", ["stream_load_picks"])
+def test_streams_keep_no_squad_page_in_memory(spark, scratch, stream, monkeypatch):
+    plans = []
+
+    def merge(store, entry_pages):
+        plans.append(entry_pages._jdf.queryExecution().executedPlan().toString())
+        return merge_chosen_pages(store, entry_pages)
+
+    monkeypatch.setattr(picks, "merge_chosen_pages", merge)
+    assert getattr(jobs, stream)(spark, data_dir("sf0.001"), f"{scratch}/store").count() > 0
+    assert plans and not any("InMemory" in plan for plan in plans)
