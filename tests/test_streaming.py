@@ -77,7 +77,7 @@ def test_stream_restarts_to_batch_result(spark, scratch, stream, batch, tables):
         assert_same_rows(history.collect(), jobs.load_entry_history(spark, source).collect())
 
 
-@pytest.mark.parametrize("stream", ["stream_load_picks"])
+@pytest.mark.parametrize("stream", ["stream_load_picks", "stream_standings_all_gameweeks"])
 def test_streams_keep_no_squad_page_in_memory(spark, scratch, stream, monkeypatch):
     plans = []
 
