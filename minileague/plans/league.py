@@ -166,8 +166,14 @@ class League:
 
     @cached_property
     def pick_violations(self) -> DataFrame:
-        """(gw, ent_id, el_id) keys that occur more than once among scored picks."""
-        return key_violations(self.pick_candidates, ["gw", "ent_id", "el_id"])
+        """(gw, ent_id, el_id) keys that occur more than once among scored picks.
+
+        A manager has one page for each gameweek and a player one attribute
+        row, so only pages that name a player twice can repeat a key.
+        """
+        players = F.col("picks.element")
+        suspects = self.registered_pages.where(F.size(F.array_distinct(players)) < F.size(players))
+        return materialize(key_violations(pick_candidates(suspects, self.attributes), ["gw", "ent_id", "el_id"]))
 
     @cached_property
     def scored_picks(self) -> DataFrame:

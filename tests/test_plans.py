@@ -6,9 +6,11 @@ import re
 
 import pytest
 
+from minileague.operators.validation import key_violations
+from minileague.plans import league as league_plans
 from minileague.plans import reports, standings
 from minileague.plans.league import League
-from tests.conftest import data_dir
+from tests.conftest import assert_same_rows, data_dir
 
 
 def plan_text(df) -> str:
@@ -68,3 +70,21 @@ def test_table_gaps_never_window_over_managers(league):
     # Every window in the plan is fed by the aggregate over distinct totals.
     for block in text.split("Window [")[1:]:
         assert "_first" in block.split("\n")[0] or "total" in block.split("\n")[0]
+
+
+@pytest.mark.parametrize("build", [lambda lg: lg.picks])
+def test_only_pages_naming_a_player_twice_are_checked_for_repeated_keys(spark, monkeypatch, build):
+    keys, checked = ["gw", "ent_id", "el_id"], []
+
+    def check(df, columns):
+        if columns == keys:
+            checked.append(df)
+        return key_violations(df, columns)
+
+    monkeypatch.setattr(league_plans, "key_violations", check)
+    league = League.from_folder(spark, data_dir("sf0.001"))
+    build(league)
+    repeated = key_violations(league.pick_candidates, keys)
+    pages = repeated.select("gw", "ent_id").distinct()
+    assert [df.count() for df in checked] == [league.pick_candidates.join(pages, ["gw", "ent_id"]).count()]
+    assert_same_rows(league.pick_violations.collect(), repeated.collect())
