@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minileague import sources
-from minileague.functions import weighted_points
+from minileague.functions import starters, weighted_points
 from minileague.operators.enrich import attribute_rows, with_labels, with_opponent, with_stats
 from minileague.runtime import materialize
 from minileague.operators.validation import drop_gameweeks, key_violations, rejected_gameweeks
@@ -210,6 +210,19 @@ class League:
             "web_name", "team", "element_type", weighted_points().alias("mult_points"),
         )
 
+    @cached_property
+    def starter_totals(self) -> DataFrame:
+        """Starter picks added up by gameweek, player name, position, team and opponent.
+
+        Every breakdown starts here; the rows follow the game's players, not its managers.
+        """
+        starting = self.labelled_picks.where(starters())
+        return starting.groupBy("gw", "web_name", "element_type", "team", "against").agg(
+            F.count(F.lit(1)).alias("picks"),
+            F.count("mult_points").alias("scored"),
+            F.sum("mult_points").alias("mult_points"),
+        )
+
     # ---- per manager and gameweek ---------------------------------------
 
     @cached_property

@@ -34,13 +34,13 @@ def captain_summary(league: League, gw: int | None = None) -> DataFrame:
 def _starter_rows(league: League, gw: int | None, dimension: str) -> DataFrame:
     if dimension not in DIMENSIONS:
         raise ValueError(f"unknown breakdown dimension {dimension!r}")
-    return league.labelled_picks.where(starters() & in_gameweek(gw) & F.col(dimension).isNotNull())
+    return league.starter_totals.where(in_gameweek(gw) & F.col(dimension).isNotNull())
 
 
 def mean_points(league: League, dimension: str, k: int | None = 10) -> DataFrame:
     """Mean multiplied points per starter pick by ``dimension`` over the season."""
     agg = _starter_rows(league, None, dimension).groupBy(dimension).agg(
-        (F.sum("mult_points").cast("double") / F.count("mult_points")).alias("mean_points")
+        (F.sum("mult_points").cast("double") / F.sum("scored")).alias("mean_points")
     )
     return top_k(agg, "mean_points", dimension, k)
 
@@ -48,7 +48,7 @@ def mean_points(league: League, dimension: str, k: int | None = 10) -> DataFrame
 def pick_counts(league: League, dimension: str, gw: int | None = None, k: int | None = 10) -> DataFrame:
     """Number of starter picks by ``dimension`` (season or one gameweek)."""
     agg = _starter_rows(league, gw, dimension).groupBy(dimension).agg(
-        F.count(F.lit(1)).alias("picks")
+        F.sum("picks").alias("picks")
     )
     return top_k(agg, "picks", dimension, k)
 
@@ -56,7 +56,7 @@ def pick_counts(league: League, dimension: str, gw: int | None = None, k: int |
 def pick_counts_by_gameweek(league: League, dimension: str, k: int = 10) -> DataFrame:
     """``pick_counts`` of every gameweek, each gameweek ranked on its own."""
     agg = _starter_rows(league, None, dimension).groupBy("gw", dimension).agg(
-        F.count(F.lit(1)).alias("picks")
+        F.sum("picks").alias("picks")
     )
     return top_k_per_group(agg, ["gw"], "picks", dimension, k).orderBy(
         "gw", F.col("picks").desc(), dimension

@@ -65,3 +65,12 @@ class StoredLeague(League):
         """
         known = F.broadcast(self.attributes.select("gw", F.col("id").alias("el_id"), "value", "against"))
         return materialize(self.store.read("picks").join(known, ["gw", "el_id"]).join(self.registered_pages, ["ent_id", "gw"]))
+
+    @cached_property
+    def manager_gameweeks(self) -> DataFrame:
+        """Both league tables start here."""
+        return materialize(super().manager_gameweeks)
+
+    @cached_property
+    def starter_totals(self) -> DataFrame:
+        return materialize(super().starter_totals)

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from minileague.functions import starters
 from minileague.operators.validation import key_violations
 from minileague.plans import league as league_plans
 from minileague.plans import reports, standings
@@ -72,6 +73,13 @@ def test_table_gaps_never_window_over_managers(league):
         assert "_first" in block.split("\n")[0] or "total" in block.split("\n")[0]
 
 
+def test_breakdowns_start_from_shared_totals(league):
+    totals = league.starter_totals.collect()
+    plain = league.labelled_picks.where(starters())
+    assert sum(row.picks for row in totals) == plain.count()
+    assert len(totals) == plain.select("gw", "web_name", "element_type", "team", "against").distinct().count()
+
+
 @pytest.mark.parametrize("build", [lambda lg: lg.picks])
 def test_only_pages_naming_a_player_twice_are_checked_for_repeated_keys(spark, monkeypatch, build):
     keys, checked = ["gw", "ent_id", "el_id"], []
