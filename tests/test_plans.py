@@ -9,7 +9,7 @@ import pytest
 from minileague.functions import starters
 from minileague.operators.validation import key_violations
 from minileague.plans import league as league_plans
-from minileague.plans import reports, standings
+from minileague.plans import reports, squads, standings
 from minileague.plans.league import League
 from tests.conftest import assert_same_rows, data_dir
 
@@ -80,7 +80,7 @@ def test_breakdowns_start_from_shared_totals(league):
     assert len(totals) == plain.select("gw", "web_name", "element_type", "team", "against").distinct().count()
 
 
-@pytest.mark.parametrize("build", [lambda lg: lg.picks])
+@pytest.mark.parametrize("build", [lambda lg: lg.picks, squads.player_ownership])
 def test_only_pages_naming_a_player_twice_are_checked_for_repeated_keys(spark, monkeypatch, build):
     keys, checked = ["gw", "ent_id", "el_id"], []
 
