@@ -35,9 +35,12 @@ MIN_DIVERGENCE = 0.01
 #: Weight of the word's frequency beside its spelling.
 FREQUENCY_WEIGHT = 0.5
 #: Tokens of the documents that are scored together.
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 2_000_000
 END = b"\n"
-_CHUNK = 4_000_000
+#: Characters that are turned into numbers at a time.
+_CHUNK = 1_000_000
+#: Different words, and characters with their context, that a task counts before it passes them on.
+_HELD_WORDS, _HELD_GRAMS = 200_000, 1_500_000
 #: Rows of contexts and questions that a task reads on average.
 _BRANCH_ROWS = 500_000
 _WORD, _GRAM = 0, 1
@@ -65,22 +68,46 @@ def _codes(spelled: list[bytes]) -> np.ndarray:
     real[((np.cumsum(sizes) - sizes)[:, None] + np.arange(DEPTH)).ravel()] = False
     code = np.zeros(len(flat) - DEPTH, np.int64)
     for i in range(DEPTH + 1):
-        code = (code << 8) | flat[i : len(flat) - DEPTH + i]
+        code <<= 8
+        code |= flat[i : len(flat) - DEPTH + i]
     return code[real[DEPTH:]]
 
 
+def _distinct(codes: np.ndarray) -> np.ndarray:
+    """Each code once, sorted; ``np.unique`` would hash them, which takes far longer for these numbers."""
+    codes = np.sort(codes)
+    return codes[np.diff(codes, prepend=codes[:1] - 1) != 0]
+
+
+def _different_codes(texts: pd.Series, found: np.ndarray | None = None) -> np.ndarray:
+    """The codes of these texts and those already ``found``, each once, sorted."""
+    found = np.zeros(0, np.int64) if found is None else found
+    held, size = [], 0
+    for i, text in enumerate(texts, 1):
+        held.append(_spelled(tokens(text)))
+        size += len(held[-1])
+        if size > _CHUNK or i == len(texts):
+            found = _distinct(np.concatenate([found, _distinct(_codes(held))]))
+            held, size = [], 0
+    return found
+
+
 def _last(codes: np.ndarray, size: int) -> np.ndarray:
     """The last ``size`` bytes of each code."""
     return codes & ((1 << 8 * size) - 1)
 
 
-def _count(arrays: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, at = np.unique(np.concatenate([k for k, _ in arrays]), return_inverse=True)
-    return keys, np.bincount(at, np.concatenate([n for _, n in arrays]), len(keys)).astype(np.int64)
+def _merge(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Two sorted lists of different keys, with their counts, as one."""
+    keys, n = (np.concatenate(both) for both in zip(one, other))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1))
+    return keys[starts], np.add.reduceat(n[order], starts)
 
 
-def corpus_counts(docs: DataFrame) -> DataFrame:
-    """``kind, key, n``: how often each word, and each character with its ``DEPTH`` predecessors, occurs."""
+def count_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``kind, key, n`` of the texts in ``batches``; a key may come several times, so that few are held at once."""
 
     def grams(spelled: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(_codes(spelled), return_counts=True)
@@ -88,35 +115,39 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
     def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> pd.DataFrame:
         return pd.DataFrame({"kind": np.full(len(keys), kind, np.int32), "key": keys, "n": n})
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words: Counter[bytes] = Counter()
-        found: list[tuple[np.ndarray, np.ndarray]] = []
-        held, size = [], 0
-
-        def words_out() -> pd.DataFrame:
-            keys = np.fromiter(map(word_key, words), np.int64, len(words))
-            return rows(_WORD, keys, np.fromiter(words.values(), np.int64, len(words)))
+    def words_out() -> pd.DataFrame:
+        keys = np.fromiter(map(word_key, words), np.int64, len(words))
+        return rows(_WORD, keys, np.fromiter(words.values(), np.int64, len(words)))
+
+    words: Counter[bytes] = Counter()
+    found: tuple[np.ndarray, np.ndarray] | None = None
+    held, size = [], 0
+    for batch in batches:
+        for text in batch["text"]:
+            own = tokens(text)
+            words.update(own)
+            held.append(_spelled(own))
+            size += len(held[-1])
+            if size > _CHUNK:
+                found = _merge(found, grams(held)) if found else grams(held)
+                held, size = [], 0
+                if len(found[0]) > _HELD_GRAMS:
+                    yield rows(_GRAM, *found)
+                    found = None
+            if len(words) > _HELD_WORDS:
+                yield words_out()
+                words.clear()
+    if words:
+        yield words_out()
+    if found:
+        yield rows(_GRAM, *found)
+    if held:
+        yield rows(_GRAM, *grams(held))
 
-        for batch in batches:
-            for text in batch["text"]:
-                own = tokens(text)
-                words.update(own)
-                held.append(_spelled(own))
-                size += len(held[-1])
-                if size > _CHUNK:
-                    found = [_count([*found, grams(held)])]
-                    held, size = [], 0
-                if len(words) > 500_000:
-                    yield words_out()
-                    words.clear()
-        if held:
-            found = [_count([*found, grams(held)])]
-        if words:
-            yield words_out()
-        if found:
-            yield rows(_GRAM, *found[0])
 
-    return docs.select("text").mapInPandas(run, "kind int, key bigint, n bigint").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+def corpus_counts(docs: DataFrame) -> DataFrame:
+    """``kind, key, n``: how often each word, and each character with its ``DEPTH`` predecessors, occurs."""
+    return docs.select("text").mapInPandas(count_texts, "kind int, key bigint, n bigint").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -197,8 +228,18 @@ class Branch:
         return np.log10(chance)
 
 
+def _part(codes: np.ndarray, parts: int) -> np.ndarray:
+    """Which of ``parts`` groups of branches answers for each code: by the last two bytes of its context."""
+    return (codes >> 8 & 0xFFFF) * 40_503 % 65_536 % parts
+
+
 def spelling_chances(counts: DataFrame, asked: DataFrame, parts: int) -> DataFrame:
-    """``block, key, value``: the log10 probability of each of ``asked`` (``block, key``) under the tree grown from ``counts``."""
+    """``block, part, chances``: the log10 probabilities of ``asked`` under the tree grown from ``counts``.
+
+    ``asked`` has ``block, part, codes``: the different codes of a block that
+    belong to one part, packed as 64-bit numbers. Their chances come packed in
+    the same order.
+    """
     root = asked.sparkSession.sparkContext.broadcast(grow_root(counts))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -211,12 +252,18 @@ def spelling_chances(counts: DataFrame, asked: DataFrame, parts: int) -> DataFra
             if len(questions):
                 # Counts come first, so the branch is complete.
                 branch = branch or Branch(root.value, np.concatenate(codes), np.concatenate(n))
-                yield pd.DataFrame({"block": questions["block"], "key": questions["key"], "value": branch.chances(questions["key"].to_numpy())})
+                own = [np.frombuffer(packed, np.int64) for packed in questions["codes"]]
+                different = _distinct(np.concatenate(own))
+                chances = branch.chances(different)
+                answers = [chances[np.searchsorted(different, x)].tobytes() for x in own]
+                yield pd.DataFrame({"block": questions["block"], "part": questions["part"], "chances": answers})
 
-    known = counts.where(F.col("kind") == _GRAM).select(F.lit(-1).alias("block"), "key", "n")
-    together = known.union(asked.select("block", "key", F.lit(0).cast("bigint").alias("n")))
     ending = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF))
-    return together.repartition(parts, ending).sortWithinPartitions("block").mapInPandas(run, "block int, key bigint, value double")
+    part = (ending * 40_503 % 65_536 % parts).cast("int").alias("part")
+    known = counts.where(F.col("kind") == _GRAM).select(F.lit(-1).alias("block"), part, "key", "n", F.lit(None).cast("binary").alias("codes"))
+    none = F.lit(0).cast("bigint")
+    together = known.union(asked.select("block", "part", none.alias("key"), none.alias("n"), "codes"))
+    return together.repartition(parts, "part").sortWithinPartitions("block").mapInPandas(run, "block int, part int, chances binary")
 
 
 def score_documents(docs: DataFrame, training: DataFrame, frequency_weight: float = FREQUENCY_WEIGHT) -> DataFrame:
@@ -246,38 +293,39 @@ def score_documents(docs: DataFrame, training: DataFrame, frequency_weight: floa
                 yield pd.DataFrame({"block": np.full(len(own), block, np.int32), "key": np.fromiter(map(word_key, own), np.int64, len(own))})
 
     asked = dealt.mapInPandas(vocabulary, "block int, key bigint").distinct()
-    frequencies = asked.join(words, "key").select("block", F.lit(_WORD).alias("kind"), "key", F.col("n").cast("double").alias("value"))
+    frequencies = asked.join(words, "key").select("block", F.lit(-1).alias("part"), "key", F.col("n").cast("double").alias("n"))
+
+    # About one character in ten is the first of its kind in its block.
+    parts = 1 + (counts.where(F.col("kind") == _GRAM).count() + size // 10) // _BRANCH_ROWS
 
     def characters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, part in batch.groupby("block"):
-                held, size = [], 0
-                for i, text in enumerate(part["text"], 1):
-                    held.append(_spelled(tokens(text)))
-                    size += len(held[-1])
-                    if size > _CHUNK or i == len(part):
-                        found[block] = np.union1d(found.get(block, np.zeros(0, np.int64)), _codes(held))
-                        held, size = [], 0
-        for block, keys in found.items():
-            yield pd.DataFrame({"block": np.full(len(keys), block, np.int32), "key": keys})
-
-    # About one character in ten is the first of its kind in its block.
-    parts = 1 + (counts.where(F.col("kind") == _GRAM).count() + size // 10) // _BRANCH_ROWS
-    spellings = spelling_chances(counts, dealt.mapInPandas(characters, "block int, key bigint"), parts)
-    answers = frequencies.union(spellings.select("block", F.lit(_GRAM).alias("kind"), "key", "value"))
+            for block, texts in batch.groupby("block")["text"]:
+                found[block] = _different_codes(texts, found.get(block))
+        for block, codes in found.items():
+            own = _part(codes, parts)
+            asked, starts = np.unique(np.sort(own), return_index=True)
+            packed = [x.tobytes() for x in np.split(codes[np.argsort(own, kind="stable")], starts[1:])]
+            yield pd.DataFrame({"block": np.full(len(asked), block, np.int32), "part": asked.astype(np.int32), "codes": packed})
+
+    spellings = spelling_chances(counts, dealt.mapInPandas(characters, "block int, part int, codes binary"), parts)
+    answers = frequencies.withColumn("chances", F.lit(None).cast("binary")).union(
+        spellings.select("block", "part", F.lit(0).cast("bigint").alias("key"), F.lit(0.0).alias("n"), "chances")
+    )
 
     def score(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        rows, spelling = [], (answers["kind"] == _GRAM).to_numpy()
-        keys, values = answers["key"].to_numpy(), answers["value"].to_numpy()
-        by_key = dict(zip(keys[~spelling].tolist(), values[~spelling].tolist()))
-        order = np.argsort(keys[spelling])
-        codes, chances = keys[spelling][order], values[spelling][order]
+        rows, known = [], answers[answers["part"] < 0]
+        by_key = dict(zip(known["key"].tolist(), known["n"].tolist()))
+        codes = _different_codes(part["text"])
+        chances = np.zeros(len(codes))
+        packed = answers[answers["part"] >= 0].sort_values("part")["chances"]
+        chances[np.argsort(_part(codes, parts), kind="stable")] = np.frombuffer(b"".join(packed))
+        places = pd.Index(codes)
         by_word: dict[bytes, int] = {}
 
         def spell(spelled: list[bytes]) -> np.ndarray:
-            asked, at = np.unique(_codes(spelled), return_inverse=True)
-            return chances[np.searchsorted(codes, asked)][at]
+            return chances[places.get_indexer(_codes(spelled))]
 
         def texts() -> Iterator[tuple[object, list[bytes], np.ndarray]]:
             """Each document's id, words and chances of its characters, which are looked up for many texts at a time."""

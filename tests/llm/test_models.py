@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -83,6 +85,21 @@ def test_language_model_learns_and_counts(spark):
     assert len(nothing) == len(texts) and all(r.n_known == 0 and math.isfinite(r.score) for r in nothing)
 
 
+def test_counting_holds_few_keys_at_once():
+    rng = np.random.default_rng(5)
+
+    def batches():
+        for _ in range(24):
+            yield pd.DataFrame({"text": [rng.integers(97, 123, 1_000_000, np.uint8).tobytes().decode()]})
+
+    # Nearly all characters are new with their context, so all counts together would take 400 MB.
+    tracemalloc.start()
+    counted = sum(int(part["n"][part["kind"] == 1].sum()) for part in suffix_tree_lm.count_texts(batches()))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 24 * 1_000_002 and peak < 250e6
+
+
 def test_tree_gives_a_distribution(spark):
     docs = spark.createDataFrame([("the theme then there " * 50,), ("other things",)], "text string")
     counts = suffix_tree_lm.corpus_counts(docs)
